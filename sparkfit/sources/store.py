@@ -43,7 +43,15 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self._version_path(version))
 
-    def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
+    def has_tag(self, tag: int) -> bool:
+        """Whether a version written for ``tag`` (e.g. a stream batch id) is committed."""
+        try:
+            log = self.spark.read.parquet(self._log)
+        except AnalysisException:
+            return False
+        return log.where(F.col("tag") == tag).limit(1).count() > 0
+
+    def commit(self, df: DataFrame, partition_by: list[str] | None = None, tag: int | None = None) -> int:
         """Write ``df`` as the next version and record it; returns its number."""
         version = (self.current_version() or 0) + 1
         writer = df.write.mode("overwrite")
@@ -51,7 +59,7 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._version_path(version))
         stamp = _dt.datetime.now(_dt.timezone.utc)
-        (self.spark.createDataFrame([(version, stamp)], "version long, committed_at timestamp")
+        (self.spark.createDataFrame([(version, stamp, tag)], "version long, committed_at timestamp, tag long")
          .coalesce(1).write.mode("append").parquet(self._log))
         return version
 
