@@ -117,6 +117,29 @@ def fit_least_squares(points: DataFrame, group: list[str], degree: int,
     return out
 
 
+def test_moments(train: DataFrame, test: DataFrame, group: list[str], degree: int) -> dict:
+    """Per group: moments of held-out points, scaled with the training scaler and raw."""
+    scaler = fit_scalar_scaler(train, group, ["x", "y"])
+    z = (F.col("x") - F.col("x_mean")) / F.col("x_std")
+    t = (F.col("y") - F.col("y_mean")) / F.col("y_std")
+    aggs = (_moment_columns(z, t, degree, "s") + _moment_columns(F.col("x"), F.col("y"), degree, "r")
+            + [F.first("y_std").alias("y_std")])
+    rows = collect_small(test.join(scaler, group).groupBy(*group).agg(*aggs))
+    return {r[group[0]] if len(group) == 1 else tuple(r[g] for g in group): r.asDict() for r in rows}
+
+
+def moment_mse(moments: dict, coefficients: list[float], scaled: bool) -> float:
+    """Mean squared error in target units of a polynomial on the points behind ``moments``."""
+    tag = "s" if scaled else "r"
+    d1 = len(coefficients)
+    A = np.array([[moments[f"{tag}m{i + j}"] for j in range(d1)] for i in range(d1)])
+    c = np.array([moments[f"{tag}c{k}"] for k in range(d1)])
+    th = np.array(coefficients)
+    with np.errstate(all="ignore"):
+        mse = max(float(th @ A @ th - 2 * th @ c + moments[f"{tag}q"]), 0.0)
+    return mse * (moments["y_std"] ** 2 if scaled else 1.0)
+
+
 # ------------------------------------------------------------------ logistic
 
 def _run_logistic_local(configs: list[optim.Config], scaled: np.ndarray, z: np.ndarray, x: np.ndarray,

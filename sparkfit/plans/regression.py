@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import metrics, regression
+from ..operators import metrics, optim, regression
 from ..operators.optim import Config
 from ..operators.sizing import small_table
 from ..operators.splits import train_test_parts
@@ -182,3 +182,62 @@ def saved_model_classification_metrics(spark: SparkSession, data_dir: str) -> Da
     """Accuracy, precision, recall, F1 and log loss of each stored logistic model."""
     scored = _scored_logistic(spark, data_dir, True)
     return metrics.binary_metrics(scored, ["model_id"], "probability", "predicted", "label")
+
+
+# ------------------------------------------------------------------- sweep
+
+def _grid_config(g: dict, patience: int) -> optim.Config:
+    return Config(optimizer=g["optimizer"], penalty=g["penalty"], reg_lambda=float(g["reg_lambda"] or 0.0),
+                  learning_rate=float(g["learning_rate"]), epochs=int(g["epochs"] or 1000),
+                  tolerance=1e-6, patience=patience)
+
+
+def regression_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every linear, polynomial and logistic configuration of the parameter grid, per data set.
+
+    Least-squares configurations are fitted from training moments and scored
+    on the test points from test moments taken with the training scaler
+    (``mse = theta^T A theta - 2 theta^T c + q``, times ``y_std^2`` for target
+    units), so no row is copied per configuration.  Logistic configurations
+    are fitted together, one data set per task, and scored on the test points
+    with a broadcast table of fitted parameters.
+    """
+    grid = [r.asDict() for r in read_table(spark, data_dir, "param_grid")
+            .where(F.col("model").isin("linear", "polynomial", "logistic")).collect()]
+    out = []
+    points = split_points(spark, data_dir).persist()
+    train = points.where(F.col("part") == "train")
+    test = points.where(F.col("part") == "test")
+    ls = [g for g in grid if g["model"] in ("linear", "polynomial")]
+    for degree in sorted({int(g["degree"] or 1) for g in ls}):
+        chosen = [g for g in ls if int(g["degree"] or 1) == degree]
+        problems = [(_grid_config(g, 50 if g["model"] == "linear" else 100), bool(g["scaling"])) for g in chosen]
+        fits = regression.fit_least_squares(train, ["dataset"], degree, problems)
+        moments = regression.test_moments(train, test, ["dataset"], degree)
+        for f in fits:
+            g = chosen[f["problem"]]
+            mse = regression.moment_mse(moments[f["dataset"]], f["coefficients"], bool(g["scaling"]))
+            out.append((g["config_id"], g["model"], f["dataset"], f["epochs"], f["loss"], mse, None, None))
+    lg = [g for g in grid if g["model"] == "logistic"]
+    if lg:
+        bins = split_binary(spark, data_dir)
+        fits = regression.fit_logistic(bins.where(F.col("part") == "train"), ["dataset"],
+                                       [(_grid_config(g, 50), bool(g["scaling"])) for g in lg])
+        params = spark.createDataFrame(
+            [(lg[f["problem"]]["config_id"], f["dataset"], f["weight"], f["bias"], f["x_mean"], f["x_std"])
+             for f in fits], "config_id long, dataset string, weight double, bias double, x_mean double, x_std double")
+        prob = regression.logistic_probability(F.col("x"), F.col("weight"), F.col("bias"), F.col("x_mean"),
+                                               F.col("x_std"))
+        scored = (bins.where(F.col("part") == "test").join(F.broadcast(params), "dataset")
+                  .withColumn("probability", prob)
+                  .withColumn("predicted", (F.col("probability") >= 0.5).cast("int")))
+        m = {(r["config_id"], r["dataset"]): r for r in
+             metrics.binary_metrics(scored, ["config_id", "dataset"], "probability", "predicted", "label").collect()}
+        for f in fits:
+            g = lg[f["problem"]]
+            r = m.get((g["config_id"], f["dataset"]))
+            out.append((g["config_id"], "logistic", f["dataset"], f["epochs"], f["loss"], None,
+                        r["accuracy"] if r else None, r["log_loss"] if r else None))
+    points.unpersist()
+    return spark.createDataFrame(out, "config_id long, model string, dataset string, epochs int, train_loss double,"
+                                      " test_mse double, test_accuracy double, test_log_loss double")
