@@ -10,8 +10,8 @@ from ..operators.sizing import small_table
 from ..operators.splits import fold_of, kfold_parts, train_test_parts
 from ..session import table_dir
 from ..sources.store import write_table
-from ..sources.tables import read_table
 from . import inputs
+from .grid import configs as grid_configs
 
 G = ["dataset"]
 
@@ -163,13 +163,9 @@ def nb_cv(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def nb_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated accuracy of every naive Bayes configuration of the parameter grid."""
-    grid = [r.asDict() for r in read_table(spark, data_dir, "param_grid")
-            .where(F.col("model") == "naive_bayes").collect()]
-    configs = []
-    for g in grid:
-        alpha = 0.0 if g["smoothing"] in (None, "none") else float(g["alpha"])
-        configs.append({"config_id": g["config_id"], "nb_type": g["nb_type"], "alpha": alpha,
-                        "scaling": bool(g["scaling"]), "folds": int(g["folds"] or 5)})
+    configs = [{"config_id": g["config_id"], "nb_type": g["nb_type"], "alpha": float(g["alpha"]),
+                "scaling": bool(g["scaling"]), "folds": int(g["folds"])}
+               for g in grid_configs(spark, data_dir, ("naive_bayes",))]
     if not configs:
         return spark.createDataFrame([], "config_id long, dataset string, mean_accuracy double")
     rows = kfold_parts(inputs.clean_labelled(spark, data_dir), G, k=2).drop("fold")

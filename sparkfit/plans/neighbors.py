@@ -15,8 +15,8 @@ from ..operators.splits import fold_of, train_test_parts
 from ..operators.ranking import with_positions
 from ..session import table_dir
 from ..sources.store import write_table
-from ..sources.tables import read_table
 from . import inputs
+from .grid import configs as grid_configs
 
 G = ["dataset"]
 
@@ -199,9 +199,7 @@ def knn_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     One neighbour join per (distance, p, scaling) at the largest k serves
     every k and weighting of that distance.
     """
-    grid = (read_table(spark, data_dir, "param_grid").where(F.col("model") == "knn")
-            .select("config_id", "k", "distance", "p_norm", "weighting", "sigma", "scaling"))
-    configs = [r.asDict() for r in grid.collect()]
+    configs = grid_configs(spark, data_dir, ("knn",))
     rows = train_test_parts(inputs.clean_labelled(spark, data_dir), G)
     train = rows.where(F.col("part") == "train")
     test = rows.where(F.col("part") == "test")
@@ -209,8 +207,8 @@ def knn_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     results = []
     by_join: dict = {}
     for c in configs:
-        p = float(c["p_norm"]) if c["distance"] == "minkowski" and c["p_norm"] is not None else 2.0
-        scaled = True if c["scaling"] is None else bool(c["scaling"])
+        p = float(c["p_norm"]) if c["distance"] == "minkowski" else 2.0
+        scaled = bool(c["scaling"])
         by_join.setdefault((c["distance"], p, scaled), []).append(c)
     for (metric, p, scaled), group in by_join.items():
         tr, te = (features.apply_scaler(train, scaler, G), features.apply_scaler(test, scaler, G)) \
@@ -220,8 +218,7 @@ def knn_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         top = max(int(c["k"]) for c in group)
         nb = knn.knn_join(q, t, G, k=top, metric=metric, p=p, carry=["label"])
         cfg = spark.createDataFrame(
-            [(c["config_id"], int(c["k"]), c["weighting"] or "uniform",
-              float(c["sigma"]) if c["sigma"] is not None else 1.0) for c in group],
+            [(c["config_id"], int(c["k"]), c["weighting"], float(c["sigma"])) for c in group],
             "config_id long, k int, weighting string, sigma double")
         joined = nb.join(F.broadcast(cfg), F.col("rank") <= F.col("k"))
         d = F.col("distance")

@@ -13,6 +13,7 @@ from ..session import table_dir
 from ..sources.store import write_table
 from ..sources.tables import read_table
 from . import inputs
+from .grid import configs
 
 # Settings of the default fits: Adam, rate 0.01 with decay, 1000 epochs, tolerance 1e-6.
 LINEAR_DEFAULTS = Config(optimizer="adam", learning_rate=0.01, epochs=1000, tolerance=1e-6, patience=50)
@@ -187,8 +188,8 @@ def saved_model_classification_metrics(spark: SparkSession, data_dir: str) -> Da
 # ------------------------------------------------------------------- sweep
 
 def _grid_config(g: dict, patience: int) -> optim.Config:
-    return Config(optimizer=g["optimizer"], penalty=g["penalty"], reg_lambda=float(g["reg_lambda"] or 0.0),
-                  learning_rate=float(g["learning_rate"]), epochs=int(g["epochs"] or 1000),
+    return Config(optimizer=g["optimizer"], penalty=g["penalty"], reg_lambda=float(g["reg_lambda"]),
+                  learning_rate=float(g["learning_rate"]), epochs=int(g["epochs"]),
                   tolerance=1e-6, patience=patience)
 
 
@@ -202,15 +203,14 @@ def regression_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     are fitted together, one data set per task, and scored on the test points
     with a broadcast table of fitted parameters.
     """
-    grid = [r.asDict() for r in read_table(spark, data_dir, "param_grid")
-            .where(F.col("model").isin("linear", "polynomial", "logistic")).collect()]
+    grid = configs(spark, data_dir, ("linear", "polynomial", "logistic"))
     out = []
     points = split_points(spark, data_dir).persist()
     train = points.where(F.col("part") == "train")
     test = points.where(F.col("part") == "test")
     ls = [g for g in grid if g["model"] in ("linear", "polynomial")]
-    for degree in sorted({int(g["degree"] or 1) for g in ls}):
-        chosen = [g for g in ls if int(g["degree"] or 1) == degree]
+    for degree in sorted({int(g["degree"]) for g in ls}):
+        chosen = [g for g in ls if int(g["degree"]) == degree]
         problems = [(_grid_config(g, 50 if g["model"] == "linear" else 100), bool(g["scaling"])) for g in chosen]
         fits = regression.fit_least_squares(train, ["dataset"], degree, problems)
         moments = regression.test_moments(train, test, ["dataset"], degree)

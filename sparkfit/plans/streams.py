@@ -7,7 +7,6 @@ counted, ingested or scored again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..session import table_dir
 from ..sources.tables import read_table

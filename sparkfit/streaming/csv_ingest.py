@@ -11,7 +11,6 @@ adding to it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..sources import csv_lines
 
