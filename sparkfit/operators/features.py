@@ -69,3 +69,46 @@ def one_hot(label: Column, width: Column) -> Column:
 def select_position(features: Column, j: int) -> Column:
     """Element ``j`` (0-based) of a feature array."""
     return F.element_at(features, j + 1)
+
+
+def fit_fold_scalers(rows: DataFrame, group: list[str], fold: str, folds: int,
+                     features: str = "features", out_fold: str = "cv_fold") -> DataFrame:
+    """Per group and fold f: the scaler of every row outside fold f (remainder rows included).
+
+    One aggregate gives count, mean and squared-deviation sum per (group,
+    fold, position); a fold's statistics pool the other folds' cells, so no
+    row is copied per fold.  Returns the group columns, ``out_fold``,
+    ``means`` and ``stds`` (population deviation, < 1e-10 -> 1).
+    """
+    import numpy as np
+
+    from .sizing import collect_small
+
+    cells = collect_small(
+        rows.select(*group, F.coalesce(F.col(fold), F.lit(-1)).alias("_f"), F.posexplode(features).alias("_j", "_x"))
+        .groupBy(*group, "_f", "_j")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("_x").alias("m"),
+             (F.var_pop("_x") * F.count(F.lit(1))).alias("m2")), limit=5_000_000)
+    by_key: dict = {}
+    for c in cells:
+        by_key.setdefault(tuple(c[g] for g in group), []).append(c)
+    out = []
+    for key, cs in by_key.items():
+        width = max(c["_j"] for c in cs) + 1
+        for f in range(folds):
+            n = np.zeros(width)
+            s = np.zeros(width)
+            keep = [c for c in cs if c["_f"] != f]
+            for c in keep:
+                n[c["_j"]] += c["n"]
+                s[c["_j"]] += c["n"] * c["m"]
+            mean = np.divide(s, n, out=np.zeros(width), where=n > 0)
+            m2 = np.zeros(width)
+            for c in keep:
+                m2[c["_j"]] += c["m2"] + c["n"] * (c["m"] - mean[c["_j"]]) ** 2
+            sd = np.sqrt(np.divide(m2, n, out=np.zeros(width), where=n > 0))
+            sd = np.where(sd < 1e-10, 1.0, sd)
+            out.append((*key, f, mean.tolist(), sd.tolist()))
+    schema = (", ".join(f"{g} {rows.schema[g].dataType.simpleString()}" for g in group)
+              + f", {out_fold} int, means array<double>, stds array<double>")
+    return F.broadcast(rows.sparkSession.createDataFrame(out, schema))

@@ -55,12 +55,47 @@ def distances(q: np.ndarray, t: np.ndarray, metric: str, p: float = 2.0) -> np.n
     raise ValueError(f"unknown distance {metric!r}")
 
 
+def _euclidean_top_k(qf: np.ndarray, tf: np.ndarray, kk: int):
+    """Exact k nearest by Euclidean distance, shortlisted with one matrix product.
+
+    ``|q|^2 + |t|^2 - 2 q.t`` is off from the true squared distance by far less
+    than ``SLACK * (|q|^2 + max |t|^2)``, so every row within twice that of the
+    shortlisted k-th value is kept; the kept pairs are then measured exactly by
+    subtraction and ranked by (distance, position).
+    """
+    qn = (qf * qf).sum(1)
+    tn = (tf * tf).sum(1)
+    approx = qn[:, None] + tn[None, :] - 2.0 * (qf @ tf.T)
+    kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
+    bound = kth + 2 * SLACK * (qn + tn.max()) + 1e-300
+    rows, cols = np.nonzero(approx <= bound[:, None])
+    diff = qf[rows] - tf[cols]
+    exact = np.sqrt((diff * diff).sum(1))
+    order = np.lexsort((cols, exact, rows))
+    rows, cols, exact = rows[order], cols[order], exact[order]
+    starts = np.searchsorted(rows, np.arange(len(qf)))
+    take = (starts[:, None] + np.arange(kk)[None, :]).ravel()
+    return cols[take].reshape(len(qf), kk), exact[take].reshape(len(qf), kk)
+
+
+# Relative rounding allowance of the shortlist (far above double rounding of the dot products).
+SLACK = 1e-9
+
+
 def block_top_k(qf: np.ndarray, tf: np.ndarray, t_ids: np.ndarray, k: int, metric: str, p: float):
     """Per query row: indices into ``tf`` of its k nearest rows and their distances.
 
     ``t_ids`` must be ascending so that a stable sort sends ties to the smaller id.
     """
     kk = min(k, len(tf))
+    if metric == "euclidean" and len(tf) > 4 * kk:
+        idx_out, dist_out = [], []
+        chunk = max(1, CHUNK_ELEMENTS // max(1, len(tf)))
+        for lo in range(0, len(qf), chunk):
+            i, d = _euclidean_top_k(qf[lo:lo + chunk], tf, kk)
+            idx_out.append(i)
+            dist_out.append(d)
+        return np.vstack(idx_out), np.vstack(dist_out)
     width = max(1, tf.shape[1])
     chunk = max(1, CHUNK_ELEMENTS // max(1, len(tf) * width))
     idx_out, dist_out = [], []

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir, shuffle_partitions
-from .sizing import small_table
 
 
 def with_positions(df: DataFrame, group: list[str], order: list[str],
@@ -50,6 +49,8 @@ def with_positions(df: DataFrame, group: list[str], order: list[str],
         offsets = offsets.withColumn(size_col, F.sum("_cells").over(Window.partitionBy(*group)))
     offsets = offsets.drop("_cells")
     cell = Window.partitionBy(*group, "_range").orderBy(*order)
-    return (bucketed.join(small_table(offsets), [*group, "_range"])
+    # The offsets table has at most groups x ranges rows; adaptive execution
+    # broadcasts it from its measured size, so it is joined without a collect.
+    return (bucketed.join(offsets, [*group, "_range"])
             .withColumn("pos", F.col("_offset") + F.row_number().over(cell) - 1)
             .drop("_offset", "_range"))

@@ -154,9 +154,9 @@ def _cv_sides(rows: DataFrame, target: str, k: int):
     """Per (dataset, fold): scaled held-out rows and scaled training rows (all other rows)."""
     ranked = with_positions(rows, G, ["row_id"])
     ranked = ranked.withColumn("fold", fold_of("pos", "n", k)).where(F.floor(F.col("n") / k) > 0)
+    scaler = features.fit_fold_scalers(ranked, G, "fold", k)
     trains = ranked.withColumn("cv_fold", F.explode(F.filter(
         F.sequence(F.lit(0), F.lit(k - 1)), lambda f: F.col("fold").isNull() | (f != F.col("fold")))))
-    scaler = features.fit_scaler(trains, ["dataset", "cv_fold"])
     t = (features.apply_scaler(trains, scaler, ["dataset", "cv_fold"])
          .select("dataset", "cv_fold", F.col("row_id").alias("train_id"), "features", target))
     q = (features.apply_scaler(ranked.where(F.col("fold").isNotNull()).withColumn("cv_fold", F.col("fold")),
