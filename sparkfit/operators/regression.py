@@ -29,8 +29,10 @@ from . import optim
 from .features import fit_scalar_scaler
 from .sizing import collect_small
 
-# Training rows of one data set that a single task may hold for a local fit.
+# Training rows of one data set that a single task may hold for a local fit, and the
+# largest rows x configurations matrix it may build (8 bytes each).
 LOCAL_ROW_LIMIT = 2_000_000
+LOCAL_CELL_LIMIT = 40_000_000
 
 
 # ----------------------------------------------------------------- predictors
@@ -172,8 +174,9 @@ def fit_logistic(points: DataFrame, group: list[str], problems: list[tuple[optim
                     F.col("label").cast("double").alias("y"), "x_mean", "x_std"))
     sizes = {tuple(r[g] for g in group): r["n"]
              for r in collect_small(rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n")))}
-    small_keys = [k for k, n in sizes.items() if n <= local_row_limit]
-    large_keys = [k for k, n in sizes.items() if n > local_row_limit]
+    fits_task = {k: n <= local_row_limit and n * len(problems) <= LOCAL_CELL_LIMIT for k, n in sizes.items()}
+    small_keys = [k for k, ok in fits_task.items() if ok]
+    large_keys = [k for k, ok in fits_task.items() if not ok]
     configs = [cfg for cfg, _ in problems]
     scaled = np.array([s for _, s in problems], bool)
     out: list[dict] = []

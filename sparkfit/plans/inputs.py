@@ -20,10 +20,17 @@ def clean_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated_rows(read_table(spark, data_dir, "feature_rows"), specs(spark, data_dir))
 
 
-def clean_multi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multi-output rows once per id, with both arrays of their data set's widths and finite."""
+def clean_multi(spark: SparkSession, data_dir: str, datasets: list[str] | None = None) -> DataFrame:
+    """Multi-output rows once per id, with both arrays of their data set's widths and finite.
+
+    Rows sharing an id are identical copies, so a ``datasets`` filter is applied
+    before deduplication, where it reaches the Parquet scan.
+    """
     widths = specs(spark, data_dir).select("dataset", "n_features", "n_outputs")
-    rows = read_table(spark, data_dir, "multi_rows").dropDuplicates(["row_id"])
+    rows = read_table(spark, data_dir, "multi_rows")
+    if datasets is not None:
+        rows = rows.where(F.col("dataset").isin(*datasets))
+    rows = rows.dropDuplicates(["row_id"])
     return (rows.join(widths, "dataset")
             .where(F.col("features").isNotNull() & F.col("targets").isNotNull()
                    & (F.size("features") == F.col("n_features"))
