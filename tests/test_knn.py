@@ -10,10 +10,24 @@ from sparkfit.plans import neighbors, neighbors_sql
 from .compare import assert_matches, data_dir, duck
 
 
-def test_euclidean_join_matches_brute_force_sql(spark):
-    expected = duck(data_dir("sf0.01")).execute(neighbors_sql.FIVE_NEAREST_EUCLIDEAN).fetchdf()
-    got = neighbors.knn_join_euclidean(spark, data_dir("sf0.01"))
-    assert_matches(got, expected, ["query_id", "rank"], rtol=1e-9, atol=1e-12)
+BRUTE_FORCE = [
+    ("knn_join_euclidean", neighbors_sql.FIVE_NEAREST_EUCLIDEAN, ["query_id", "rank"]),
+    ("knn_join_manhattan", neighbors_sql.FIVE_NEAREST_MANHATTAN, ["query_id", "rank"]),
+    ("knn_join_minkowski", neighbors_sql.FIVE_NEAREST_MINKOWSKI_3, ["query_id", "rank"]),
+    ("knn_join_cosine", neighbors_sql.FIVE_NEAREST_COSINE, ["query_id", "rank"]),
+    ("knn_neighbor_lists", neighbors_sql.NEIGHBOR_LISTS, ["query_id"]),
+    ("knn_classify", neighbors_sql.MAJORITY_LABEL, ["query_id"]),
+    ("knn_predict_proba", neighbors_sql.VOTE_SHARES, ["query_id"]),
+    ("knn_regress", neighbors_sql.UNIFORM_KNN_REGRESSION, ["row_id"]),
+]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql,key", BRUTE_FORCE, ids=[b[0] for b in BRUTE_FORCE])
+def test_jobs_match_brute_force_sql(spark, sf, name, sql, key):
+    expected = duck(data_dir(sf)).execute(sql).fetchdf()
+    got = getattr(neighbors, name)(spark, data_dir(sf))
+    assert_matches(got, expected, key, rtol=1e-9, atol=1e-12)
 
 
 def _sides(spark, n_train=300, n_query=40, seed=2):
