@@ -45,3 +45,58 @@ GAUSSIAN_FEATURE_IMPORTANCE = f"""
 SELECT dataset, feature_idx, 1 / (avg(variance) + 1e-10) AS importance
 FROM ({GAUSSIAN_CLASS_STATISTICS}) GROUP BY dataset, feature_idx
 """
+
+# Every test row's Gaussian score for every training class of its data set.
+GAUSSIAN_TEST_SCORES = f"""
+WITH test AS (SELECT * FROM ({POSITIONS}) WHERE pos >= floor(n * 8e-1)),
+sc AS (SELECT dataset, feature_idx, avg(x) AS m,
+              CASE WHEN stddev_pop(x) < 1e-10 THEN 1.0 ELSE stddev_pop(x) END AS sd
+       FROM ({TRAINING_CELLS}) GROUP BY dataset, feature_idx),
+cells AS (SELECT row_id, dataset, label, unnest(features) AS x, generate_subscripts(features, 1) - 1 AS feature_idx
+          FROM test),
+z AS (SELECT c.row_id, c.dataset, c.label, c.feature_idx, (c.x - sc.m) / sc.sd AS z
+      FROM cells c JOIN sc USING (dataset, feature_idx))
+SELECT z.row_id, z.dataset, z.label, g.label AS cls,
+       ln(g.prior) + sum(-pow(z.z - g.mean, 2) / (2 * g.variance) - 0.5 * ln(2 * pi() * g.variance)) AS score
+FROM z JOIN ({GAUSSIAN_CLASS_STATISTICS}) g USING (dataset, feature_idx)
+GROUP BY z.row_id, z.dataset, z.label, g.label, g.prior
+"""
+
+GAUSSIAN_POSTERIORS = f"""
+WITH s AS (SELECT *, exp(score - max(score) OVER (PARTITION BY row_id)) AS e FROM ({GAUSSIAN_TEST_SCORES})),
+p AS (SELECT *, e / sum(e) OVER (PARTITION BY row_id) AS post,
+             row_number() OVER (PARTITION BY row_id ORDER BY score DESC, cls) AS place FROM s)
+SELECT row_id, dataset, label, max(CASE WHEN place = 1 THEN cls END)::INT AS predicted,
+       list(cls ORDER BY cls)::INT[] AS classes, list(post ORDER BY cls) AS probabilities,
+       max(CASE WHEN cls = label THEN post END) AS true_post, max(post) AS top_post
+FROM p GROUP BY row_id, dataset, label
+"""
+
+GAUSSIAN_PREDICTIONS = f"SELECT row_id, dataset, label, predicted FROM ({GAUSSIAN_POSTERIORS})"
+
+GAUSSIAN_CLASS_POSTERIORS = f"SELECT row_id, classes, probabilities FROM ({GAUSSIAN_POSTERIORS})"
+
+MEAN_LOG_POSTERIOR = f"""
+SELECT dataset, count(*)::BIGINT AS n, avg(coalesce(ln(true_post + 1e-15), 0.0)) AS value
+FROM ({GAUSSIAN_POSTERIORS}) GROUP BY dataset
+"""
+
+MACRO_REPORT = f"""
+WITH s AS ({GAUSSIAN_POSTERIORS}),
+c AS (SELECT DISTINCT dataset, unnest(classes) AS cls FROM s),
+k AS (SELECT c.dataset, c.cls,
+             count(CASE WHEN s.label = c.cls AND s.predicted = c.cls THEN 1 END) AS tp,
+             count(CASE WHEN s.predicted = c.cls AND s.label IS DISTINCT FROM c.cls THEN 1 END) AS fp,
+             count(CASE WHEN s.label = c.cls AND s.predicted <> c.cls THEN 1 END) AS fn
+      FROM c JOIN s USING (dataset) GROUP BY c.dataset, c.cls),
+m AS (SELECT *, tp / (tp + fp + 1e-15) AS p, tp / (tp + fn + 1e-15) AS r FROM k)
+SELECT dataset, sum(tp) / (sum(tp) + sum(fp) + sum(fn)) AS accuracy, avg(p) AS precision, avg(r) AS recall,
+       avg(2 * p * r / (p + r + 1e-15)) AS f1
+FROM m GROUP BY dataset
+"""
+
+CONFIDENCE_BY_OUTCOME = f"""
+SELECT dataset, coalesce(avg(CASE WHEN label = predicted THEN top_post END), 0.0) AS correct_confidence,
+       coalesce(avg(CASE WHEN label <> predicted THEN top_post END), 0.0) AS wrong_confidence
+FROM ({GAUSSIAN_POSTERIORS}) GROUP BY dataset
+"""

@@ -14,13 +14,19 @@ CASES = [
     ("nb_multinomial_fit", bayes_sql.MULTINOMIAL_PROBABILITIES, ["dataset", "label", "feature_idx"]),
     ("nb_bernoulli_fit", bayes_sql.BERNOULLI_PROBABILITIES, ["dataset", "label", "feature_idx"]),
     ("nb_feature_importance", bayes_sql.GAUSSIAN_FEATURE_IMPORTANCE, ["dataset", "feature_idx"]),
+    ("nb_predict", bayes_sql.GAUSSIAN_PREDICTIONS, ["row_id"]),
+    ("nb_predict_proba", bayes_sql.GAUSSIAN_CLASS_POSTERIORS, ["row_id"]),
+    ("mean_log_likelihood", bayes_sql.MEAN_LOG_POSTERIOR, ["dataset"]),
+    ("classification_report", bayes_sql.MACRO_REPORT, ["dataset"]),
+    ("confidence_by_outcome", bayes_sql.CONFIDENCE_BY_OUTCOME, ["dataset"]),
 ]
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_fits_match_sql(spark, name, sql, key):
-    expected = duck(data_dir("sf0.01")).execute(sql).fetchdf()
-    assert_matches(getattr(bayes, name)(spark, data_dir("sf0.01")), expected, key, rtol=1e-8, atol=1e-10)
+def test_jobs_match_sql(spark, sf, name, sql, key):
+    expected = duck(data_dir(sf)).execute(sql).fetchdf()
+    assert_matches(getattr(bayes, name)(spark, data_dir(sf)), expected, key, rtol=1e-8, atol=1e-10)
 
 
 def test_posteriors_sum_to_one_and_peak_at_prediction(spark):
