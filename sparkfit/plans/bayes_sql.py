@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the naive Bayes fitting jobs return."""
 
-from .preparation_sql import POSITIONS
+from .preparation_sql import CLEAN_ROWS, POSITIONS, fold_sides
 
 TRAINING_ROWS = f"SELECT * FROM ({POSITIONS}) WHERE pos < floor(n * 8e-1)"
 
@@ -100,3 +100,25 @@ SELECT dataset, coalesce(avg(CASE WHEN label = predicted THEN top_post END), 0.0
        coalesce(avg(CASE WHEN label <> predicted THEN top_post END), 0.0) AS wrong_confidence
 FROM ({GAUSSIAN_POSTERIORS}) GROUP BY dataset
 """
+
+# Gaussian naive Bayes refitted on each fold's training side and scored on its held-out rows.
+GAUSSIAN_CV_ACCURACY = f"""
+WITH f AS ({fold_sides(CLEAN_ROWS, "label")}),
+tc AS (SELECT dataset, cv, label, unnest(features) AS z, generate_subscripts(features, 1) AS j
+       FROM f WHERE role = 'train'),
+pri AS (SELECT dataset, cv, label, count(*) / sum(count(*)) OVER (PARTITION BY dataset, cv) AS prior
+        FROM f WHERE role = 'train' GROUP BY dataset, cv, label),
+g AS (SELECT dataset, cv, label, j, avg(z) AS mean, greatest(var_pop(z), 1e-9) AS variance
+      FROM tc GROUP BY dataset, cv, label, j),
+qc AS (SELECT dataset, cv, row_id, label AS truth, unnest(features) AS z, generate_subscripts(features, 1) AS j
+       FROM f WHERE role = 'test'),
+sc AS (SELECT qc.dataset, qc.cv, qc.row_id, qc.truth, g.label,
+              ln(any_value(pri.prior)) + sum(-pow(qc.z - g.mean, 2) / (2 * g.variance)
+                                             - 0.5 * ln(2 * pi() * g.variance)) AS score
+       FROM qc JOIN g USING (dataset, cv, j) JOIN pri USING (dataset, cv, label)
+       GROUP BY qc.dataset, qc.cv, qc.row_id, qc.truth, g.label),
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dataset, cv, row_id ORDER BY score DESC, label)
+                               AS place FROM sc) WHERE place = 1),
+a AS (SELECT dataset, cv, avg(CASE WHEN truth = label THEN 1.0 ELSE 0.0 END) AS acc FROM p GROUP BY dataset, cv)
+SELECT dataset, count(*)::INT AS folds, avg(acc) AS mean_accuracy FROM a GROUP BY dataset
+"""

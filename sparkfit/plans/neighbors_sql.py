@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the nearest-neighbour jobs return, by brute force over every pair."""
 
-from .preparation_sql import SCALED_QUERY_ROWS, STANDARDIZED_ROWS
+from .preparation_sql import CLEAN_ROWS, SCALED_QUERY_ROWS, STANDARDIZED_ROWS, fold_sides
 
 # Per-pair distance expressions over the scaled arrays q.features and t.features.
 _TERMS = "list_transform(q.features, lambda a, i: {})"
@@ -88,3 +88,38 @@ r AS (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY distance, neighb
 SELECT row_id, dataset, any_value(target) AS target, avg(neighbor_target) AS prediction
 FROM r WHERE rank <= 5 GROUP BY row_id, dataset
 """
+
+
+def _fold_neighbors(rows: str, y: str) -> str:
+    """Each held-out row of each fold with its five nearest training rows of that fold."""
+    return f"""
+WITH f AS ({fold_sides(rows, y)}),
+d AS (SELECT q.dataset, q.cv, q.row_id AS query_id, q.{y} AS truth, t.row_id AS neighbor_id, t.{y} AS value,
+             {EUCLIDEAN} AS distance
+      FROM f q JOIN f t ON q.dataset = t.dataset AND q.cv = t.cv AND q.role = 'test' AND t.role = 'train')
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dataset, cv, query_id ORDER BY distance, neighbor_id)
+                         AS rank FROM d)
+WHERE rank <= 5
+"""
+
+
+KNN_CV_ACCURACY = f"""
+WITH v AS (SELECT dataset, cv, query_id, truth, value AS label, count(*) AS votes
+           FROM ({_fold_neighbors(CLEAN_ROWS, "label")}) GROUP BY ALL),
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dataset, cv, query_id ORDER BY votes DESC, label)
+                               AS place FROM v) WHERE place = 1),
+a AS (SELECT dataset, cv, avg(CASE WHEN truth = label THEN 1.0 ELSE 0.0 END) AS acc FROM p GROUP BY dataset, cv)
+SELECT dataset, count(*)::INT AS folds, avg(acc) AS mean_accuracy FROM a GROUP BY dataset
+"""
+
+_CLEAN_TARGETS = _TARGET_PARTS.replace("SELECT *, pos < floor(n * 8e-1) AS is_train FROM p",
+                                       "SELECT row_id, dataset, features, target FROM c")
+
+KNN_CV_R2 = f"""
+WITH p AS (SELECT dataset, cv, query_id, any_value(truth) AS target, avg(value) AS prediction
+           FROM ({_fold_neighbors(_CLEAN_TARGETS, "target")}) GROUP BY dataset, cv, query_id),
+f AS (SELECT dataset, cv, sum(pow(prediction - target, 2)) AS res, var_pop(target) * count(*) AS tot
+      FROM p GROUP BY dataset, cv),
+r AS (SELECT dataset, CASE WHEN tot = 0 THEN NULL ELSE 1 - res / tot END AS r2 FROM f)
+SELECT dataset, count(*)::INT AS folds, avg(r2) AS mean_r2 FROM r WHERE r2 IS NOT NULL GROUP BY dataset
+"""

@@ -122,3 +122,30 @@ s AS (SELECT dataset, avg(x) AS m, CASE WHEN stddev_pop(x) < 1e-10 THEN 1.0 ELSE
       FROM p GROUP BY dataset)
 SELECT point_id, dataset, [1.0, (x - m) / sd, pow((x - m) / sd, 2)] AS powers, y FROM p JOIN s USING (dataset)
 """
+
+
+def fold_sides(rows: str, y: str) -> str:
+    """Per (dataset, cv): every row outside fold cv (role 'train') and fold cv's rows (role 'test').
+
+    ``rows`` yields row_id, dataset, features and column ``y``. Folds are five contiguous runs by
+    row_id (the remainder always trains); both sides are scaled with the training side's means and
+    population deviations (below 1e-10 taken as 1).
+    """
+    return f"""
+WITH r AS (SELECT *, CASE WHEN n // 5 > 0 AND pos < 5 * (n // 5) THEN pos // (n // 5) END AS fold
+           FROM (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY row_id) - 1 AS pos,
+                        count(*) OVER (PARTITION BY dataset) AS n FROM ({rows}))),
+cv AS (SELECT DISTINCT dataset, fold AS cv FROM r WHERE fold IS NOT NULL),
+sides AS (SELECT cv.cv, CASE WHEN r.fold = cv.cv THEN 'test' ELSE 'train' END AS role, r.*
+          FROM cv JOIN r ON r.dataset = cv.dataset),
+s AS (SELECT dataset, cv, list(m ORDER BY j) AS means,
+             list(CASE WHEN sd IS NULL OR sd < 1e-10 THEN 1.0 ELSE sd END ORDER BY j) AS stds
+      FROM (SELECT dataset, cv, j, avg(x) AS m, stddev_pop(x) AS sd
+            FROM (SELECT dataset, cv, unnest(features) AS x, generate_subscripts(features, 1) AS j
+                  FROM sides WHERE role = 'train')
+            GROUP BY dataset, cv, j)
+      GROUP BY dataset, cv)
+SELECT sides.dataset, sides.cv, sides.role, sides.row_id, sides.{y},
+       list_transform(sides.features, lambda x, i: (x - s.means[i]) / s.stds[i]) AS features
+FROM sides JOIN s USING (dataset, cv)
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("mean_log_likelihood", bayes_sql.MEAN_LOG_POSTERIOR, ["dataset"]),
     ("classification_report", bayes_sql.MACRO_REPORT, ["dataset"]),
     ("confidence_by_outcome", bayes_sql.CONFIDENCE_BY_OUTCOME, ["dataset"]),
+    ("nb_cv", bayes_sql.GAUSSIAN_CV_ACCURACY, ["dataset"]),
 ]
 
 

@@ -19,6 +19,8 @@ BRUTE_FORCE = [
     ("knn_classify", neighbors_sql.MAJORITY_LABEL, ["query_id"]),
     ("knn_predict_proba", neighbors_sql.VOTE_SHARES, ["query_id"]),
     ("knn_regress", neighbors_sql.UNIFORM_KNN_REGRESSION, ["row_id"]),
+    ("knn_cv_classification", neighbors_sql.KNN_CV_ACCURACY, ["dataset"]),
+    ("knn_cv_regression", neighbors_sql.KNN_CV_R2, ["dataset"]),
 ]
 
 
