@@ -56,3 +56,16 @@ REJECTED_LINES = f"""
 SELECT line_id, file_name, line_no, line, status AS reason FROM ({PARSED_LINES})
 WHERE status IN ('bad_number', 'bad_label')
 """
+
+# Pairs files: the first two comma fields of every line (empty fields kept), each read by its
+# leading number after trimming; lines with fewer than two fields or an unreadable field are skipped.
+PAIRS_LINES = f"""
+WITH l AS (SELECT DISTINCT ON (line_id) * FROM csv_lines
+           WHERE regexp_extract(file_name, '[^/]*$', 0) LIKE 'pairs\\_%' ESCAPE '\\'),
+f AS (SELECT *, list_transform(string_split(line, ','),
+                  lambda s: regexp_replace(s, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')) AS fld FROM l),
+p AS (SELECT *, regexp_extract(fld[1], '{NUMBER_PREFIX}', 0) AS a, regexp_extract(fld[2], '{NUMBER_PREFIX}', 0) AS b
+      FROM f WHERE len(fld) >= 2)
+SELECT line_id, file_name, line_no, {_VALUE.format(p='a')} AS x, {_VALUE.format(p='b')} AS y
+FROM p WHERE a <> '' AND b <> ''
+"""

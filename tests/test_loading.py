@@ -14,6 +14,7 @@ CASES = [
     ("load_classification_csv", loading_sql.CLASSIFICATION_LINES),
     ("load_xy_csv", loading_sql.XY_LINES),
     ("load_vector_target_csv", loading_sql.VECTOR_TARGET_LINES),
+    ("load_pairs_csv", loading_sql.PAIRS_LINES),
     ("csv_line_quarantine", loading_sql.REJECTED_LINES),
 ]
 
