@@ -123,3 +123,48 @@ f AS (SELECT dataset, cv, sum(pow(prediction - target, 2)) AS res, var_pop(targe
 r AS (SELECT dataset, CASE WHEN tot = 0 THEN NULL ELSE 1 - res / tot END AS r2 FROM f)
 SELECT dataset, count(*)::INT AS folds, avg(r2) AS mean_r2 FROM r WHERE r2 IS NOT NULL GROUP BY dataset
 """
+
+# Held-out accuracy of every nearest-neighbour configuration of the grid: the 80/20 split of the
+# clean labelled rows, features scaled with training statistics when the configuration scales.
+KNN_GRID_ACCURACY = f"""
+WITH g AS (SELECT config_id, k, distance, CASE WHEN distance = 'minkowski' THEN p_norm ELSE 2.0 END AS p,
+                  weighting, sigma, scaling FROM param_grid WHERE model = 'knn'),
+metric AS (SELECT DISTINCT distance, p, scaling FROM g),
+parts AS (SELECT *, pos < floor(n * 8e-1) AS is_train
+          FROM (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY row_id) - 1 AS pos,
+                       count(*) OVER (PARTITION BY dataset) AS n FROM ({CLEAN_ROWS}))),
+s AS (SELECT dataset, list(m ORDER BY j) AS means,
+             list(CASE WHEN sd IS NULL OR sd < 1e-10 THEN 1.0 ELSE sd END ORDER BY j) AS stds
+      FROM (SELECT dataset, j, avg(x) AS m, stddev_pop(x) AS sd
+            FROM (SELECT dataset, unnest(features) AS x, generate_subscripts(features, 1) AS j
+                  FROM parts WHERE is_train)
+            GROUP BY dataset, j)
+      GROUP BY dataset),
+sides AS (SELECT p.row_id, p.dataset, p.label, p.is_train, false AS scaled, p.features FROM parts p
+          UNION ALL
+          SELECT p.row_id, p.dataset, p.label, p.is_train, true AS scaled,
+                 list_transform(p.features, lambda x, i: (x - s.means[i]) / s.stds[i]) AS features
+          FROM parts p JOIN s USING (dataset)),
+d AS (SELECT m.distance AS metric, m.p, m.scaling, q.dataset, q.row_id AS query_id, q.label AS truth,
+             t.row_id AS neighbor_id, t.label,
+             CASE m.distance
+               WHEN 'manhattan' THEN {MANHATTAN}
+               WHEN 'minkowski' THEN pow(list_sum({_TERMS.format('pow(abs(a - t.features[i]), m.p)')}), 1.0 / m.p)
+               WHEN 'cosine' THEN {COSINE}
+               ELSE {EUCLIDEAN} END AS dist
+      FROM metric m JOIN sides q ON q.scaled = m.scaling AND NOT q.is_train
+      JOIN sides t ON t.scaled = m.scaling AND t.is_train AND t.dataset = q.dataset),
+r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY metric, p, scaling, query_id
+                                                  ORDER BY dist, neighbor_id) AS rank FROM d)
+      WHERE rank <= (SELECT max(k) FROM g)),
+w AS (SELECT g.config_id, r.dataset, r.query_id, r.truth, r.label,
+             sum(CASE g.weighting WHEN 'distance' THEN CASE WHEN r.dist < 1e-10 THEN 1e10 ELSE 1 / r.dist END
+                                  WHEN 'gaussian' THEN exp(-(r.dist * r.dist) / (2 * g.sigma * g.sigma))
+                                  ELSE 1.0 END) AS weight
+      FROM r JOIN g ON g.distance = r.metric AND g.p = r.p AND g.scaling = r.scaling AND r.rank <= g.k
+      GROUP BY g.config_id, r.dataset, r.query_id, r.truth, r.label),
+v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY config_id, query_id ORDER BY weight DESC, label)
+                               AS place FROM w) WHERE place = 1)
+SELECT config_id, dataset, avg(CASE WHEN truth = label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM v GROUP BY config_id, dataset
+"""

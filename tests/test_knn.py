@@ -100,3 +100,9 @@ def test_reloaded_model_scores_like_classify(spark):
     again = model.classify(inputs.query_rows(spark, data_dir("sf0.001"))).toPandas().sort_values("query_id")
     direct = neighbors.knn_classify(spark, data_dir("sf0.001")).toPandas().sort_values("query_id")
     assert again.reset_index(drop=True).equals(direct.reset_index(drop=True))
+
+
+def test_sweep_matches_brute_force_sql(spark):
+    expected = duck(data_dir("sf0.01")).execute(neighbors_sql.KNN_GRID_ACCURACY).fetchdf()
+    got = neighbors.knn_sweep(spark, data_dir("sf0.01"))
+    assert_matches(got, expected, ["config_id", "dataset"], rtol=1e-12, atol=1e-12)
