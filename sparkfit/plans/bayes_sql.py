@@ -122,3 +122,59 @@ p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dataset, cv, row_
 a AS (SELECT dataset, cv, avg(CASE WHEN truth = label THEN 1.0 ELSE 0.0 END) AS acc FROM p GROUP BY dataset, cv)
 SELECT dataset, count(*)::INT AS folds, avg(acc) AS mean_accuracy FROM a GROUP BY dataset
 """
+
+# Cross-validated accuracy of every naive Bayes configuration of the grid: per configuration its
+# folds, model type, smoothing (alpha 0 for none) and scaling; each fold's model is refitted on the
+# other rows. Missing options take the defaults gaussian, laplace with alpha 1, 5 folds and
+# scaling for the Gaussian model only. A multinomial class whose smoothed value is negative for a
+# present feature has no defined score and never wins, like one scored minus infinity.
+NB_GRID_ACCURACY = f"""
+WITH g AS (SELECT config_id, coalesce(nb_type, 'gaussian') AS nb_type,
+                  CASE WHEN coalesce(smoothing, 'laplace') = 'none' THEN 0.0 ELSE coalesce(alpha, 1.0) END AS alpha,
+                  coalesce(folds, 5) AS kf, coalesce(scaling, coalesce(nb_type, 'gaussian') = 'gaussian') AS scaling
+           FROM param_grid WHERE model = 'naive_bayes'),
+p AS (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY row_id) - 1 AS pos,
+             count(*) OVER (PARTITION BY dataset) AS n FROM ({CLEAN_ROWS})),
+rf AS (SELECT fk.kf, p.*, CASE WHEN n // fk.kf > 0 AND pos < fk.kf * (n // fk.kf) THEN pos // (n // fk.kf) END AS fold
+       FROM (SELECT DISTINCT kf FROM g) fk, p),
+cv AS (SELECT DISTINCT kf, dataset, fold AS cv FROM rf WHERE fold IS NOT NULL),
+cells AS (SELECT cv.kf, cv.cv, rf.dataset, rf.fold IS NOT DISTINCT FROM cv.cv AS held_out, rf.row_id, rf.label,
+                 unnest(rf.features) AS x, generate_subscripts(rf.features, 1) AS j
+          FROM cv JOIN rf ON rf.kf = cv.kf AND rf.dataset = cv.dataset),
+sc AS (SELECT kf, cv, dataset, j, avg(x) AS m, CASE WHEN stddev_pop(x) < 1e-10 THEN 1.0 ELSE stddev_pop(x) END AS sd
+       FROM cells WHERE NOT held_out GROUP BY kf, cv, dataset, j),
+cc AS (SELECT g.config_id, g.nb_type, g.alpha, c.kf, c.cv, c.dataset, c.held_out, c.row_id, c.label, c.j,
+              CASE WHEN g.scaling THEN (c.x - sc.m) / sc.sd ELSE c.x END AS z
+       FROM g JOIN cells c ON c.kf = g.kf
+       JOIN sc ON sc.kf = c.kf AND sc.cv = c.cv AND sc.dataset = c.dataset AND sc.j = c.j),
+pri AS (SELECT config_id, cv, dataset, label, count(*) / sum(count(*)) OVER (PARTITION BY config_id, cv, dataset) AS prior
+        FROM (SELECT DISTINCT config_id, cv, dataset, row_id, label FROM cc WHERE NOT held_out)
+        GROUP BY config_id, cv, dataset, label),
+st AS (SELECT config_id, any_value(nb_type) AS nb_type, any_value(alpha) AS alpha, cv, dataset, label, j,
+              avg(z) AS mean, greatest(var_pop(z), 1e-9) AS variance, sum(z) AS s,
+              count(CASE WHEN z > 0.5 THEN 1 END) AS ones, count(*) AS cnt
+       FROM cc WHERE NOT held_out GROUP BY config_id, cv, dataset, label, j),
+mo AS (SELECT *, CASE nb_type
+                   WHEN 'multinomial' THEN (s + alpha) / (sum(s) OVER (PARTITION BY config_id, cv, dataset, label)
+                                                          + alpha * count(*) OVER (PARTITION BY config_id, cv, dataset, label))
+                   WHEN 'bernoulli' THEN (ones + alpha) / (cnt + 2 * alpha) END AS pr
+       FROM st),
+scores AS (SELECT q.config_id, q.cv, q.dataset, q.row_id, q.label AS truth, mo.label,
+                  ln(any_value(pri.prior)) + sum(CASE mo.nb_type
+                    WHEN 'multinomial' THEN CASE WHEN q.z <= 0 THEN 0.0 WHEN mo.pr > 0 THEN q.z * ln(mo.pr)
+                                                 WHEN mo.pr = 0 THEN '-inf'::DOUBLE ELSE 'nan'::DOUBLE END
+                    WHEN 'bernoulli' THEN CASE WHEN q.z > 0.5 THEN ln(mo.pr) ELSE ln(1 - mo.pr) END
+                    ELSE -pow(q.z - mo.mean, 2) / (2 * mo.variance) - 0.5 * ln(2 * pi() * mo.variance) END) AS score
+           FROM cc q JOIN mo USING (config_id, cv, dataset, j)
+           JOIN pri ON pri.config_id = q.config_id AND pri.cv = q.cv AND pri.dataset = q.dataset
+                   AND pri.label = mo.label
+           WHERE q.held_out
+           GROUP BY q.config_id, q.cv, q.dataset, q.row_id, q.label, mo.label),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (
+                                    PARTITION BY config_id, cv, row_id
+                                    ORDER BY CASE WHEN isnan(score) THEN '-inf'::DOUBLE ELSE score END DESC, label)
+                                  AS place FROM scores) WHERE place = 1),
+acc AS (SELECT config_id, dataset, cv, avg(CASE WHEN truth = label THEN 1.0 ELSE 0.0 END) AS a
+        FROM best GROUP BY config_id, dataset, cv)
+SELECT config_id, dataset, avg(a) AS mean_accuracy FROM acc GROUP BY config_id, dataset
+"""

@@ -79,3 +79,10 @@ def test_report_and_confidence_cover_tested_sets(spark):
     conf = bayes.confidence_by_outcome(spark, data_dir("sf0.01"))
     assert report.count() == conf.count() > 0
     assert report.where((F.col("accuracy") < 0) | (F.col("accuracy") > 1)).count() == 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_sweep_matches_refitting_sql(spark, sf):
+    expected = duck(data_dir(sf)).execute(bayes_sql.NB_GRID_ACCURACY).fetchdf()
+    got = bayes.nb_sweep(spark, data_dir(sf))
+    assert_matches(got, expected, ["config_id", "dataset"], rtol=1e-12, atol=1e-12)
