@@ -9,7 +9,7 @@ from ..operators import metrics, optim, regression
 from ..operators.optim import Config
 from ..operators.sizing import small_table
 from ..operators.splits import train_test_parts
-from ..session import table_dir
+from ..session import shared_dir, table_dir
 from ..sources.store import write_table
 from ..sources.tables import read_table
 from . import inputs
@@ -100,7 +100,10 @@ def polynomial_importance(spark: SparkSession, data_dir: str, degree: int = 2) -
 
 def degree_sweep(spark: SparkSession, data_dir: str, degrees: tuple[int, ...] = (1, 2, 3, 4, 5)) -> DataFrame:
     """Held-out error and fit measures of the default polynomial fit at each degree."""
-    points = split_points(spark, data_dir).persist()
+    # Every degree's fit and the final scoring read the split points: write them once to the
+    # shared folder rather than keep them cached after the result is handed back.
+    shared_dir(spark)
+    points = split_points(spark, data_dir).checkpoint()
     train = points.where(F.col("part") == "train")
     rows = []
     for d in degrees:
