@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkfit.operators import knn
-from sparkfit.plans import neighbors, neighbors_sql
+from sparkfit.plans import neighbors, neighbors_sql, preparation_sql
 
 from .compare import assert_matches, data_dir, duck
 
@@ -21,6 +21,7 @@ BRUTE_FORCE = [
     ("knn_regress", neighbors_sql.UNIFORM_KNN_REGRESSION, ["row_id"]),
     ("knn_cv_classification", neighbors_sql.KNN_CV_ACCURACY, ["dataset"]),
     ("knn_cv_regression", neighbors_sql.KNN_CV_R2, ["dataset"]),
+    ("knn_store_roundtrip", preparation_sql.STANDARDIZED_ROWS, ["row_id"]),
 ]
 
 
