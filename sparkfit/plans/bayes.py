@@ -45,11 +45,26 @@ def nb_bernoulli_fit(spark: SparkSession, data_dir: str, alpha: float = 1.0) ->
     return bayes.fit_bernoulli(train, G, alpha)
 
 
-def nb_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``1 / (mean over classes of variance + 1e-10)`` per feature position."""
-    _, _, model = _gaussian(spark, data_dir)
-    return (model.groupBy("dataset", "feature_idx")
-            .agg((F.lit(1.0) / (F.avg("variance") + F.lit(1e-10))).alias("importance")))
+def nb_feature_importance(spark: SparkSession, data_dir: str, nb_type: str = "gaussian",
+                          alpha: float = 1.0) -> DataFrame:
+    """Importance of each feature position under the naive Bayes model ``nb_type``.
+
+    Gaussian: ``1 / (mean over classes of variance + 1e-10)``, so features that
+    classes hold tightly rank high.  Multinomial and Bernoulli: the population
+    variance across classes of the feature's fitted probability, so features
+    whose probability differs most between classes rank high.
+    """
+    if nb_type == "gaussian":
+        _, _, model = _gaussian(spark, data_dir)
+        return (model.groupBy("dataset", "feature_idx")
+                .agg((F.lit(1.0) / (F.avg("variance") + F.lit(1e-10))).alias("importance")))
+    if nb_type == "multinomial":
+        model = nb_multinomial_fit(spark, data_dir, alpha)
+    elif nb_type == "bernoulli":
+        model = nb_bernoulli_fit(spark, data_dir, alpha)
+    else:
+        raise ValueError(f"unknown naive Bayes type {nb_type!r}")
+    return model.groupBy("dataset", "feature_idx").agg(F.var_pop("p").alias("importance"))
 
 
 def scored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,15 @@ SELECT dataset, feature_idx, 1 / (avg(variance) + 1e-10) AS importance
 FROM ({GAUSSIAN_CLASS_STATISTICS}) GROUP BY dataset, feature_idx
 """
 
+# Multinomial and Bernoulli importance: population variance across classes of each feature's probability.
+MULTINOMIAL_FEATURE_IMPORTANCE = f"""
+SELECT dataset, feature_idx, var_pop(p) AS importance FROM ({MULTINOMIAL_PROBABILITIES}) GROUP BY dataset, feature_idx
+"""
+
+BERNOULLI_FEATURE_IMPORTANCE = f"""
+SELECT dataset, feature_idx, var_pop(p) AS importance FROM ({BERNOULLI_PROBABILITIES}) GROUP BY dataset, feature_idx
+"""
+
 # Every test row's Gaussian score for every training class of its data set.
 GAUSSIAN_TEST_SCORES = f"""
 WITH test AS (SELECT * FROM ({POSITIONS}) WHERE pos >= floor(n * 8e-1)),

@@ -86,3 +86,11 @@ def test_sweep_matches_refitting_sql(spark, sf):
     expected = duck(data_dir(sf)).execute(bayes_sql.NB_GRID_ACCURACY).fetchdf()
     got = bayes.nb_sweep(spark, data_dir(sf))
     assert_matches(got, expected, ["config_id", "dataset"], rtol=1e-12, atol=1e-12)
+
+
+@pytest.mark.parametrize("nb_type,sql", [("multinomial", bayes_sql.MULTINOMIAL_FEATURE_IMPORTANCE),
+                                         ("bernoulli", bayes_sql.BERNOULLI_FEATURE_IMPORTANCE)])
+def test_discrete_importance_matches_sql(spark, nb_type, sql):
+    expected = duck(data_dir("sf0.01")).execute(sql).fetchdf()
+    got = bayes.nb_feature_importance(spark, data_dir("sf0.01"), nb_type=nb_type)
+    assert_matches(got, expected, ["dataset", "feature_idx"], rtol=1e-8, atol=1e-12)
