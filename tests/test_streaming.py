@@ -4,12 +4,14 @@ import os
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from sparkfit.plans import streams, streams_sql
 from sparkfit.streaming import class_counts, csv_ingest, scoring
 from sparkfit.streaming.common import parquet_stream, run_until_caught_up
 
-from .compare import data_dir
+from .compare import assert_matches, data_dir, duck
 
 
 def _deliver(table, folder, name, parts):
@@ -91,3 +93,20 @@ def test_scoring_stream_equals_batch_scores(spark, tmp_path):
     batch = regression.logistic_predict_proba(spark, data_dir("sf0.01"))
     assert got.count() == batch.count()
     assert got.join(batch, ["model_id", "point_id"]).where(F.abs(got.probability - batch.probability) > 1e-12).count() == 0
+
+
+FINAL_TABLES = [
+    ("stream_daily_class_counts", streams_sql.DAILY_CLASS_COUNTS, ["dataset", "day", "label"]),
+    ("stream_ingest_csv_lines", streams_sql.TYPED_LINES, ["line_id"]),
+    ("stream_score_binary_points", streams_sql.LOGISTIC_POINT_SCORES, ["model_id", "point_id"]),
+]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql,key", FINAL_TABLES, ids=[c[0] for c in FINAL_TABLES])
+def test_caught_up_streams_match_sql(spark, sf, name, sql, key):
+    expected = duck(data_dir(sf)).execute(sql).fetchdf()
+    if "day" in expected:
+        expected["day"] = expected["day"].dt.date
+    got = getattr(streams, name)(spark, data_dir(sf))
+    assert_matches(got, expected, key, rtol=1e-12, atol=1e-12)
