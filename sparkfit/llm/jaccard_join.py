@@ -1,11 +1,12 @@
 """Exact similarity join of documents on word shingles, by grouped prefixes.
 
-Two sets of shingles with Jaccard similarity of at least ``t`` share a shingle
-among the first ``n - ceil(t n) + 1`` of each, under any order that all sets
-follow.  Shingles known to be common come last in the order, so that passages
-many documents share seldom lead to a comparison.  Sets of equal size with
-identical prefixes form one group; groups that share a prefix shingle are
-candidates, and their members are verified on the whole sets.
+Two sets of shingles with Jaccard similarity of at least ``t`` share ``k``
+shingles among the first ``n - ceil(t n) + k`` of each, under any order that all
+sets follow.  With ``k`` a twentieth of the set, chance repetitions in unrelated
+texts do not suffice.  Shingles known to be common come last in the order, so
+that passages many documents share seldom lead to a comparison.  Sets of equal
+size with identical prefixes form one group; groups that share enough of their
+prefixes are candidates, and their members are verified on the whole sets.
 
 Only connectivity is asked for, so the members of a large cluster are first
 compared with one of them.  Sets that this leaves in different components are
@@ -42,10 +43,15 @@ def _key(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total]))[0].view(np.int64))
 
 
+def _needed(n: int) -> int:
+    """How many prefix shingles a set of ``n`` shares with any similar set that is no smaller."""
+    return min(-(-n // 20), -(-SIMILARITY * n // 100))
+
+
 def _prefix(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    least = -(-SIMILARITY * len(shingles) // 100)
+    n = len(shingles)
     late = in_bitmap(common, shingles)
-    return np.concatenate((shingles[~late], shingles[late]))[:len(shingles) - least + 1]
+    return np.concatenate((shingles[~late], shingles[late]))[:n - -(-SIMILARITY * n // 100) + _needed(n)]
 
 
 def shingle_set_keys(docs: DataFrame) -> DataFrame:
@@ -71,11 +77,14 @@ def shingle_set_keys(docs: DataFrame) -> DataFrame:
 
 
 def _prefix_rows(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """``shingle``, ``node``: groups by prefix shingle, and member sets by their group's own name."""
-    schema = pa.schema([("shingle", pa.int64()), ("node", pa.int64()), ("member", pa.bool_())])
+    """``shingle``, ``node``, ``needed``: each group by its prefix shingles.
+
+    Rows with ``needed`` 0 list a member set under its group's own name.
+    """
+    schema = pa.schema([("shingle", pa.int64()), ("node", pa.int64()), ("needed", pa.int32())])
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        shingles, nodes, members, seen = [], [], [], set()
+        shingles, nodes, needed, seen = [], [], [], set()
         for own in _shingle_sets(batch.column(0)):
             key = _key(own) if len(own) else None
             if key is None or key in seen:
@@ -85,16 +94,16 @@ def _prefix_rows(docs: DataFrame, common: np.ndarray) -> DataFrame:
             group = _key(np.append(prefix.view(np.uint64), np.uint64(len(own))))
             shingles.append([group])
             nodes.append([key])
-            members.append([True])
+            needed.append([0])
             if group not in seen:
                 seen.add(group)
                 shingles.append(prefix)
                 nodes.append(np.full(len(prefix), group))
-                members.append(np.zeros(len(prefix), bool))
+                needed.append(np.full(len(prefix), _needed(len(own))))
         join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts]).astype(kind)
-        return from_columns(schema, shingle=join(shingles, np.int64), node=join(nodes, np.int64), member=join(members, bool))
+        return from_columns(schema, shingle=join(shingles, np.int64), node=join(nodes, np.int64), needed=join(needed, np.int32))
 
-    return map_texts(docs.select("text"), "text", "shingle long, node long, member boolean", work)
+    return map_texts(docs.select("text"), "text", "shingle long, node long, needed int", work)
 
 
 def _member_sets(docs: DataFrame, common: np.ndarray, wanted: np.ndarray) -> DataFrame:
@@ -146,12 +155,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     repeated = keyed.select(F.explode("repeated").alias("h")).groupBy("h").count().where("count > 1").select("h")
     common = hash_bitmap(repeated, TABLE_BITS)
 
-    by_shingle = Window.partitionBy("shingle", "member")
-    shared = (_prefix_rows(docs, common)
-              .withColumns({"first": F.min("node").over(by_shingle), "last": F.max("node").over(by_shingle)})
-              .where("first <> last").drop("last").distinct().checkpoint())
-    groups = shared.where("not member").select("shingle", "first", F.col("node").alias("group"))
-    wanted = groups.select("group").union(shared.where("member").select("shingle")).distinct()
+    by_shingle = Window.partitionBy("shingle")
+    ends = {"first": F.min("node").over(by_shingle), "last": F.max("node").over(by_shingle)}
+    shared = _prefix_rows(docs, common).withColumns(ends).where("first <> last").drop("first", "last").distinct().checkpoint()
+    enough = (shared.where("needed > 0").groupBy("node").agg(F.count("*").alias("n"), F.max("needed").alias("least"))
+              .where("n >= least").select("node", "n").checkpoint())
+    # The group with most shared shingles is the least edited one: the best to compare others with.
+    central = F.max(F.struct("n", "node")).over(by_shingle)["node"].alias("first")
+    groups = (shared.where("needed > 0").join(enough, "node").withColumns(ends).where("first <> last")
+              .select("shingle", central, F.col("node").alias("group")).checkpoint())
+    wanted = groups.select("group").union(shared.where("needed = 0").select("shingle")).distinct()
     sets = (_member_sets(docs, common, hash_bitmap(wanted, TABLE_BITS)).dropDuplicates(["set_key"]).checkpoint())
 
     # Each set meets the first set of its own group and that of the group it shares most shingles with.
@@ -167,15 +180,24 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     roots = connected_components(links).withColumnRenamed("node", "set_key")
     labelled = (members.join(roots, "set_key", "left")
                 .select("group", "set_key", "n", F.coalesce("root", "set_key").alias("root")).checkpoint())
-    within = Window.partitionBy("shingle")
     apart = (groups.select("shingle", "group").union(labelled.select("group", "group")).distinct()
              .toDF("shingle", "group").join(labelled, "group")
-             .withColumns({"low": F.min("root").over(within), "high": F.max("root").over(within)})
-             .where("low <> high").select("shingle", "set_key", "n", "root").checkpoint())
-    left, right = apart.toDF("shingle", "a", "n_a", "root_a"), apart.toDF("shingle", "b", "n_b", "root_b")
-    rest = (left.join(right, "shingle")
-            .where(f"root_a < root_b and 100 * least(n_a, n_b) >= {SIMILARITY} * greatest(n_a, n_b)")
-            .select("a", "b").distinct())
+             .withColumns({"low": F.min("root").over(by_shingle), "high": F.max("root").over(by_shingle)})
+             .where("low <> high").join(enough.toDF("group", "shared"), "group", "left")
+             .select("shingle", "group", "set_key", "n", "root", F.coalesce("shared", F.lit(0)).alias("shared")).checkpoint())
+    # Of two similar sets' prefixes, at least ``least`` shingles are common: their whole overlap
+    # less what the longer rest behind a prefix can hold.
+    left = apart.toDF("shingle", "group_a", "a", "n_a", "root_a", "shared_a")
+    right = apart.toDF("shingle", "group_b", "b", "n_b", "root_b", "shared_b")
+    overlap = F.ceil((F.col("n_a") + F.col("n_b")) * SIMILARITY / (100 + SIMILARITY))
+    longer = F.greatest("n_a", "n_b")
+    behind = F.ceil(longer * SIMILARITY / 100) - F.least(F.ceil(longer / 20), F.ceil(longer * SIMILARITY / 100))
+    least, grouped = overlap - behind, F.col("group_a") == F.col("group_b")
+    rest = (left.join(right, (left["shingle"] == right["shingle"]) & (F.col("root_a") < F.col("root_b"))
+                      & (100 * F.least("n_a", "n_b") >= SIMILARITY * longer)
+                      & (grouped | (F.least("shared_a", "shared_b") >= least)))
+            .groupBy("a", "b").agg(F.count("*").alias("shared"), F.first(least).alias("least"), F.first(grouped).alias("grouped"))
+            .where("shared >= least or grouped").select("a", "b"))
     links = links.union(_verified(rest, sets))
 
     roots = connected_components(links).toDF("set_key", "root")
