@@ -105,8 +105,8 @@ def with_revisits(records: DataFrame, order: str, min_bytes: int = 0) -> DataFra
     occur more than once are joined back, so few records need to move.
     """
     alike = (records.where(f"type = 'response' and payload_bytes >= {min_bytes}").groupBy("payload_digest")
-             .agg(F.min(F.struct(order, "record_id", "url", "date")).alias("first"), F.count("*").alias("n")).where("n > 1"))
-    again = F.expr(f"type = 'response' and payload_bytes >= {min_bytes} and first is not null and {order} <> first.{order}")
+             .agg(F.min(F.struct(F.col(order).alias("place"), "record_id", "url", "date")).alias("first"), F.count("*").alias("n")).where("n > 1"))
+    again = F.expr(f"type = 'response' and payload_bytes >= {min_bytes} and first is not null and {order} <> first.place")
     joined = records.join(alike.drop("n"), "payload_digest", "left").withColumn("again", again)
     return joined.select(*[c for c in records.columns if c != "type"],
                          F.when(F.col("again"), F.lit("revisit")).otherwise(F.col("type")).alias("type"),

@@ -159,7 +159,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     ends = {"first": F.min("node").over(by_shingle), "last": F.max("node").over(by_shingle)}
     shared = _prefix_rows(docs, common).withColumns(ends).where("first <> last").drop("first", "last").distinct().checkpoint()
     enough = (shared.where("needed > 0").groupBy("node").agg(F.count("*").alias("n"), F.max("needed").alias("least"))
-              .where("n >= least").select("node", "n").checkpoint())
+              .where("n >= least").select("node", "n"))
     # The group with most shared shingles is the least edited one: the best to compare others with.
     central = F.max(F.struct("n", "node")).over(by_shingle)["node"].alias("first")
     groups = (shared.where("needed > 0").join(enough, "node").withColumns(ends).where("first <> last")
@@ -183,21 +183,25 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     apart = (groups.select("shingle", "group").union(labelled.select("group", "group")).distinct()
              .toDF("shingle", "group").join(labelled, "group")
              .withColumns({"low": F.min("root").over(by_shingle), "high": F.max("root").over(by_shingle)})
-             .where("low <> high").join(enough.toDF("group", "shared"), "group", "left")
-             .select("shingle", "group", "set_key", "n", "root", F.coalesce("shared", F.lit(0)).alias("shared")).checkpoint())
-    # Of two similar sets' prefixes, at least ``least`` shingles are common: their whole overlap
-    # less what the longer rest behind a prefix can hold.
-    left = apart.toDF("shingle", "group_a", "a", "n_a", "root_a", "shared_a")
-    right = apart.toDF("shingle", "group_b", "b", "n_b", "root_b", "shared_b")
+             .where("low <> high").select("shingle", "group", "set_key", "n", "root")
+             .withColumn("sharers", F.count("*").over(by_shingle)))
+    # Of two similar sets' prefixes at least ``least`` shingles are common: their whole overlap less
+    # what the longer rest behind a prefix can hold.  So one of these stands among the first
+    # ``shared - least + 1`` of either set, and the rarest come first.
+    real = F.when(F.col("shingle") != F.col("group"), 1).otherwise(0)
+    by_set = Window.partitionBy("set_key")
+    apart = apart.select("shingle", "group", "set_key", "n", "root", F.sum(real).over(by_set).alias("shared"),
+                         F.sum(real).over(by_set.orderBy("sharers", "shingle")).alias("rank")).checkpoint()
+    left = apart.toDF("shingle", "group_a", "a", "n_a", "root_a", "shared_a", "rank_a")
+    right = apart.toDF("shingle", "group_b", "b", "n_b", "root_b", "shared_b", "rank_b")
     overlap = F.ceil((F.col("n_a") + F.col("n_b")) * SIMILARITY / (100 + SIMILARITY))
     longer = F.greatest("n_a", "n_b")
     behind = F.ceil(longer * SIMILARITY / 100) - F.least(F.ceil(longer / 20), F.ceil(longer * SIMILARITY / 100))
-    least, grouped = overlap - behind, F.col("group_a") == F.col("group_b")
+    spare = lambda side: F.col(f"shared_{side}") - F.col(f"rank_{side}") + 1 >= overlap - behind
     rest = (left.join(right, (left["shingle"] == right["shingle"]) & (F.col("root_a") < F.col("root_b"))
                       & (100 * F.least("n_a", "n_b") >= SIMILARITY * longer)
-                      & (grouped | (F.least("shared_a", "shared_b") >= least)))
-            .groupBy("a", "b").agg(F.count("*").alias("shared"), F.first(least).alias("least"), F.first(grouped).alias("grouped"))
-            .where("shared >= least or grouped").select("a", "b"))
+                      & ((F.col("group_a") == F.col("group_b")) | (spare("a") & spare("b"))))
+            .select("a", "b").distinct())
     links = links.union(_verified(rest, sets))
 
     roots = connected_components(links).toDF("set_key", "root")
