@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .arrow_text import ALPHANUMERIC, Words, span_hashes
+from .arrow_text import ALPHANUMERIC, Words, slices, span_hashes
 from .samples import labelled_texts
 
-PER_CLASS = 3_000
+PER_CLASS = 2_000
 # Score from which a text counts as toxic, in every language.
 THRESHOLD = 0.3
 
@@ -44,8 +44,10 @@ def _features(words: Words) -> np.ndarray:
 
 class ToxicityModel:
     def __init__(self, texts: pa.Array, labels: np.ndarray, dims: int = 8, filters: int = 8, epochs: int = 5):
-        words = Words(texts, ALPHANUMERIC)
-        rows = np.split(_features(words), words.bounds[1:-1])
+        rows, parts = [], [part.column(0) for part in slices(pa.record_batch({"text": texts}), "text")]
+        for part in parts:
+            words = Words(part, ALPHANUMERIC)
+            rows += np.split(_features(words).astype(np.int32), words.bounds[1:-1])
         rng = np.random.default_rng(11)
         self.languages = sorted(FUNCTION_WORDS)
         listed = [w for name in self.languages for w in FUNCTION_WORDS[name]]
@@ -73,7 +75,7 @@ class ToxicityModel:
             step = 0.05 * (1 - epoch / epochs)
             for i in rng.permutation(learn):
                 self._learn(rows[i], labels[i], step)
-        self._calibrate(texts, labels, aside)
+        self._calibrate(parts, labels, aside)
 
     def _learn(self, features: np.ndarray, label: int, step: float) -> None:
         if not len(features):
@@ -139,9 +141,9 @@ class ToxicityModel:
         np.add.at(hits, (owner, self.listed_language[order][place[known]]), 1)
         return 1 / (1 + np.exp(-np.clip(logits.astype(float), -30, 30))), hits.argmax(axis=1)
 
-    def _calibrate(self, texts: pa.Array, labels: np.ndarray, aside: np.ndarray) -> None:
+    def _calibrate(self, parts: list[pa.Array], labels: np.ndarray, aside: np.ndarray) -> None:
         """Per language, the exponent that moves its best threshold on the texts set aside to THRESHOLD."""
-        scores, language = self.raw(texts)
+        scores, language = (np.concatenate(x) for x in zip(*map(self.raw, parts)))
         self.bend = np.ones(len(self.languages))
         for k in range(len(self.languages)):
             own = aside & (language == k)
