@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import table_dir
+from ..session import shared_dir, table_dir
 from ..sources import csv_lines
 from ..sources.store import write_table
 from ..sources.tables import read_table
@@ -16,6 +16,7 @@ def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load(spark, data_dir, kind, select):
     """Write the kind's parsed rows and its rejected lines; return the parsed table."""
+    shared_dir(spark)
     parsed = parsed_lines(spark, data_dir).where(f"kind = '{kind}'").checkpoint()
     write_table(csv_lines.quarantine_rows(parsed), f"{table_dir(spark, data_dir, 'csv_quarantine')}/kind={kind}")
     return write_table(select(parsed), table_dir(spark, data_dir, f"csv_{kind}_rows"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import curate, features, splits
 from ..operators.sizing import small_table
-from ..session import table_dir
+from ..session import shared_dir, table_dir
 from ..sources.tables import read_table
 from . import inputs
 
@@ -19,6 +19,7 @@ def validate_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     the ``feature_rows_quarantine`` table; the counts are returned.
     """
     checked = curate.with_reasons(read_table(spark, data_dir, "feature_rows"), inputs.specs(spark, data_dir))
+    shared_dir(spark)
     checked = checked.checkpoint()
     checked.where(F.col("reason") != "ok").write.mode("overwrite").parquet(
         table_dir(spark, data_dir, "feature_rows_quarantine"))

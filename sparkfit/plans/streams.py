@@ -16,8 +16,10 @@ from . import regression
 
 
 def _stream(spark, data_dir, name):
+    """Stream a table that is one Parquet file or a folder to which part files are added."""
     schema = read_table(spark, data_dir, name).schema
-    return parquet_stream(spark, data_dir, schema, file_glob=f"{name}.parquet")
+    # As a pattern, the path may be a file too; a plain path would have to be a folder.
+    return parquet_stream(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]", schema)
 
 
 def stream_daily_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

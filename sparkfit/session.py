@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings this library expects (UTC, AQE, no UI)."""
-    return (
+    session = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("sparkfit")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -22,6 +22,8 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+    shared_dir(session)
+    return session
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,14 +45,26 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def table_root(spark: SparkSession) -> str:
+    """The folder of tables that outlive an application.
+
+    ``spark.sparkfit.tables.dir`` names it; without that setting it is the
+    configured checkpoint folder itself, not the sub-folder that Spark makes
+    there anew for every application.
+    """
+    named = spark.conf.get("spark.sparkfit.tables.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return named.rstrip("/") if named else shared_dir(spark).rpartition("/")[0]
+
+
 def table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     """A stable folder for table ``name`` derived from input folder ``data_dir``.
 
-    Re-running a job over the same input reaches the same folder, which is
-    what makes merges idempotent.
+    Every application that runs a job over the same input reaches the same
+    folder, so merges and streams continue where the last run ended.
     """
+    shared_dir(spark)
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/sparkfit/{tag}/{name}"
+    return f"{table_root(spark)}/sparkfit-tables/{tag}/{name}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

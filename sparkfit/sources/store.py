@@ -65,9 +65,16 @@ class VersionedTable:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite a plain Parquet table and return a reader over what was written."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write the table's next version and return a reader over it; readers of earlier versions keep theirs."""
+    table = VersionedTable(df.sparkSession, path)
+    return table.read(table.commit(df, partition_by))
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one while nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

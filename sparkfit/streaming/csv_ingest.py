@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources import csv_lines
+from ..sources.store import read_if_written
 
 TYPED_SCHEMA = "line_id bigint, kind string, file_name string, line_no bigint, features array<double>, target double"
 
@@ -32,7 +33,4 @@ def start(lines: DataFrame, table_path: str, quarantine_path: str, checkpoint: s
 
 
 def read_typed(spark: SparkSession, table_path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(table_path).select(*[c.split()[0] for c in TYPED_SCHEMA.split(", ")])
-    except Exception:
-        return spark.createDataFrame([], TYPED_SCHEMA)
+    return read_if_written(spark, table_path, TYPED_SCHEMA).select(*[c.split()[0] for c in TYPED_SCHEMA.split(", ")])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.arrays import is_finite
 from ..operators.regression import logistic_probability
+from ..sources.store import read_if_written
 
 SCORES_SCHEMA = "model_id bigint, point_id bigint, probability double, predicted int"
 
@@ -35,7 +36,4 @@ def start(points: DataFrame, models: DataFrame, table_path: str, checkpoint: str
 
 
 def read_scores(spark: SparkSession, table_path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(table_path).select("model_id", "point_id", "probability", "predicted")
-    except Exception:
-        return spark.createDataFrame([], SCORES_SCHEMA)
+    return read_if_written(spark, table_path, SCORES_SCHEMA)

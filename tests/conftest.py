@@ -14,5 +14,6 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     # the shared folder for written tables: a fresh folder for this test run
     session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
+    session.conf.set("spark.sparkfit.tables.dir", str(tmp_path_factory.mktemp("tables")))
     yield session
     session.stop()

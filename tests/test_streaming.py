@@ -110,3 +110,25 @@ def test_caught_up_streams_match_sql(spark, sf, name, sql, key):
         expected["day"] = expected["day"].dt.date
     got = getattr(streams, name)(spark, data_dir(sf))
     assert_matches(got, expected, key, rtol=1e-12, atol=1e-12)
+
+
+def test_streams_read_files_and_folders_and_later_parts(spark, tmp_path):
+    from sparkfit.plans import streams
+
+    source = os.path.join(data_dir("sf0.001"))
+    whole = streams.stream_ingest_csv_lines(spark, source).count()
+    lines = spark.read.parquet(os.path.join(source, "csv_lines.parquet"))
+    folder = str(tmp_path / "tables")
+    lines.where("line_id % 2 = 0").repartition(3).write.parquet(f"{folder}/csv_lines.parquet")
+    first = streams.stream_ingest_csv_lines(spark, folder).count()
+    assert 0 < first < whole
+    lines.where("line_id % 2 = 1").coalesce(1).write.mode("append").parquet(f"{folder}/csv_lines.parquet")
+    assert streams.stream_ingest_csv_lines(spark, folder).count() == whole > 0
+
+
+def test_an_earlier_result_stays_readable_after_a_later_write(spark, tmp_path):
+    from sparkfit.sources.store import write_table
+
+    first = write_table(spark.range(3), str(tmp_path / "t"))
+    second = write_table(spark.range(5), str(tmp_path / "t"))
+    assert (first.count(), second.count()) == (3, 5)
