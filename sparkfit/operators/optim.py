@@ -76,6 +76,7 @@ class Run:
         self.epochs = np.zeros(p, int)
         self.loss = np.full(p, np.nan)
         self.history: list[tuple[int, int, float, float]] = []  # (problem, epoch, loss, lr)
+        self.shares: dict[int, list[float]] = {}  # problem: share classified right before each update
         self.mask = np.ones(self.n_params)
         self.mask[0] = 0.0
 
@@ -138,6 +139,10 @@ class Run:
         stop = converged | (bad >= self.patience[idx]) | ~np.isfinite(loss) | (t >= self.budget[idx])
         self.active[idx[stop]] = False
 
+    def accuracies(self, i: int, last: float) -> list[float]:
+        """Share classified right after each update of problem ``i``; ``last`` is that of its final parameters."""
+        return [*self.shares.get(i, [])[1:], float(last)]
+
     def running(self) -> np.ndarray:
         return np.flatnonzero(self.active)
 
@@ -174,7 +179,7 @@ def sigmoid(s: np.ndarray) -> np.ndarray:
 
 
 def logistic_sums(theta: np.ndarray, z: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Per problem: [sum (p-y) z, sum (p-y), sum log-loss, count] over rows.
+    """Per problem: [sum (p-y) z, sum (p-y), sum log-loss, count, count right] over rows.
 
     ``theta`` is (P, 2) as [bias, weight] and ``z`` is (P, n) (each problem may
     see its own feature scaling); ``y`` is (n,).
@@ -184,7 +189,8 @@ def logistic_sums(theta: np.ndarray, z: np.ndarray, y: np.ndarray) -> np.ndarray
     r = p - y
     with np.errstate(divide="ignore"):
         ll = np.where(y == 1, -np.log(p + 1e-8), -np.log(1 - p + 1e-8))
-    return np.stack([(r * z).sum(1), r.sum(1), ll.sum(1), np.full(len(theta), float(len(y)))], 1)
+    right = ((p >= 0.5) == (y == 1)).sum(1)
+    return np.stack([(r * z).sum(1), r.sum(1), ll.sum(1), np.full(len(theta), float(len(y))), right], 1)
 
 
 def fit_logistic(run: Run, sums) -> Run:
@@ -202,6 +208,8 @@ def fit_logistic(run: Run, sums) -> Run:
         n = np.maximum(tot[:, 3], 1.0)
         grad = np.stack([tot[:, 1] / n, tot[:, 0] / n], 1)
         data_loss = tot[:, 2] / n
+        for i, share in zip(idx, tot[:, 4] / n):
+            run.shares.setdefault(int(i), []).append(float(share))
         lr = run.step(t, idx, grad)
         loss = data_loss + run.penalty_loss(run.theta[idx], idx)
         run.record(t, idx, loss, lr)

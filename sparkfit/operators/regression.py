@@ -197,7 +197,8 @@ def _logistic_local(rows, group, keys, configs, scaled, keep_history):
     schema = ", ".join(f"{g} string" if rows.schema[g].dataType.simpleString() == "string"
                        else f"{g} {rows.schema[g].dataType.simpleString()}" for g in group)
     schema += (", problem int, bias double, weight double, x_mean double, x_std double, epochs int,"
-               " loss double, accuracy double, n bigint, hist_loss array<double>, hist_lr array<double>")
+               " loss double, accuracy double, n bigint, hist_loss array<double>, hist_lr array<double>,"
+               " hist_accuracy array<double>")
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         run, acc = _run_logistic_local(configs, scaled, pdf["z"].to_numpy(float),
@@ -214,7 +215,8 @@ def _logistic_local(rows, group, keys, configs, scaled, keep_history):
                    x_std=[float(first["x_std"])] * len(configs), epochs=run.epochs, loss=run.loss,
                    accuracy=acc, n=[len(pdf)] * len(configs),
                    hist_loss=[hist[i][0] for i in range(len(configs))],
-                   hist_lr=[hist[i][1] for i in range(len(configs))])
+                   hist_lr=[hist[i][1] for i in range(len(configs))],
+                   hist_accuracy=[run.accuracies(i, acc[i]) if keep_history else [] for i in range(len(configs))])
         for i, (cfg, s) in enumerate(zip(configs, scaled)):
             if not s:
                 res["x_mean"][i], res["x_std"][i] = 0.0, 1.0
@@ -242,7 +244,7 @@ def _logistic_distributed(rows, group, keys, configs, scaled, keep_history):
         wanted[idx] = True
 
         def partial(batches):
-            acc = np.zeros((len(all_cfg), 4))
+            acc = np.zeros((len(all_cfg), 5))
             for pdf in batches:
                 gid = np.array([index[tuple(v)] for v in pdf[group].itertuples(index=False, name=None)])
                 for k in np.unique(gid):
@@ -256,12 +258,12 @@ def _logistic_distributed(rows, group, keys, configs, scaled, keep_history):
                                      pdf["x"].to_numpy(float)[sel][None, :])
                     acc[probs] += optim.logistic_sums(params[probs], feats, pdf["y"].to_numpy(float)[sel])
             yield pd.DataFrame({"problem": np.arange(len(all_cfg)), "s0": acc[:, 0], "s1": acc[:, 1],
-                                "s2": acc[:, 2], "s3": acc[:, 3]})
+                                "s2": acc[:, 2], "s3": acc[:, 3], "s4": acc[:, 4]})
 
-        tot = (data.mapInPandas(partial, "problem long, s0 double, s1 double, s2 double, s3 double")
-               .groupBy("problem").agg(*[F.sum(f"s{j}").alias(f"s{j}") for j in range(4)])
+        tot = (data.mapInPandas(partial, "problem long, s0 double, s1 double, s2 double, s3 double, s4 double")
+               .groupBy("problem").agg(*[F.sum(f"s{j}").alias(f"s{j}") for j in range(5)])
                .orderBy("problem").collect())
-        arr = np.array([[r["s0"], r["s1"], r["s2"], r["s3"]] for r in tot])
+        arr = np.array([[r[f"s{j}"] for j in range(5)] for r in tot])
         return arr[idx]
 
     optim.fit_logistic(run, sums)
@@ -298,9 +300,11 @@ def _logistic_distributed(rows, group, keys, configs, scaled, keep_history):
             xm, xs = scalers[k] if scaled[ci] else (0.0, 1.0)
             rec = {g: v for g, v in zip(group, k)}
             n = counts[k]
+            accuracy = right.get(i, 0.0) / n if n else None
             rec.update(problem=ci, bias=float(theta[i, 0]), weight=float(theta[i, 1]), x_mean=float(xm),
                        x_std=float(xs), epochs=int(run.epochs[i]), loss=float(run.loss[i]),
-                       accuracy=right.get(i, 0.0) / n if n else None, n=n,
-                       hist_loss=hist.get(i, ([], []))[0], hist_lr=hist.get(i, ([], []))[1])
+                       accuracy=accuracy, n=n,
+                       hist_loss=hist.get(i, ([], []))[0], hist_lr=hist.get(i, ([], []))[1],
+                       hist_accuracy=run.accuracies(i, accuracy) if keep_history and n else [])
             out.append(rec)
     return out

@@ -9,11 +9,12 @@ from ..operators import bayes, features
 from ..operators.sizing import small_table
 from ..operators.splits import fold_of, kfold_parts, train_test_parts
 from ..session import table_dir
-from ..sources.store import write_table
+from ..sources.store import VersionedTable, write_table
 from . import inputs
 from .grid import configs as grid_configs
 
 G = ["dataset"]
+GAUSSIAN_TABLE = "nb_gaussian_model"
 
 
 def split_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +32,27 @@ def _gaussian(spark, data_dir):
 
 def nb_gaussian_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (dataset, label, feature_idx): mean and variance of standardised values, prior; stored."""
-    _, _, model = _gaussian(spark, data_dir)
-    return write_table(model, table_dir(spark, data_dir, "nb_gaussian_model"))
+    return _stored_gaussian(spark, data_dir).select("dataset", "label", "feature_idx", "mean", "variance", "prior")
+
+
+def _stored_gaussian(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store the Gaussian model; each row carries its feature's scaler, so both always belong together."""
+    _, scaler, model = _gaussian(spark, data_dir)
+    at = F.col("feature_idx") + 1
+    rows = (model.join(scaler, G).withColumn("x_mean", F.element_at("means", at))
+            .withColumn("x_std", F.element_at("stds", at)).drop("means", "stds"))
+    return write_table(rows, table_dir(spark, data_dir, GAUSSIAN_TABLE))
+
+
+def load_gaussian(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The scaler and model that ``nb_gaussian_fit`` stored last for this input, in this or an earlier application."""
+    stored = VersionedTable(spark, table_dir(spark, data_dir, GAUSSIAN_TABLE)).read()
+    if stored is None:
+        raise ValueError(f"no naive Bayes model is stored for {data_dir}")
+    per_feature = stored.groupBy("dataset", "feature_idx").agg(F.first("x_mean").alias("m"), F.first("x_std").alias("s"))
+    scaler = (per_feature.groupBy("dataset").agg(F.sort_array(F.collect_list(F.struct("feature_idx", "m", "s"))).alias("f"))
+              .select("dataset", F.col("f.m").alias("means"), F.col("f.s").alias("stds")))
+    return small_table(scaler), stored.drop("x_mean", "x_std")
 
 
 def nb_multinomial_fit(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
@@ -70,14 +90,25 @@ def nb_feature_importance(spark: SparkSession, data_dir: str, nb_type: str = "ga
 def scored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows with classes, scores, predicted label and posteriors under their data set's model."""
     rows, scaler, model = _gaussian(spark, data_dir)
-    wide = bayes.gaussian_model_rows(model, G)
-    test = features.apply_scaler(rows.where(F.col("part") == "test"), scaler, G)
-    scored = test.join(wide, G).withColumn(
+    return (classified(rows.where(F.col("part") == "test"), scaler, model)
+            .select("row_id", "dataset", "label", "predicted", "classes", "probabilities"))
+
+
+def classified(rows: DataFrame, scaler: DataFrame, model: DataFrame) -> DataFrame:
+    """Unscaled ``rows`` with the classes, scores, predicted label and posteriors of their data set's model."""
+    scaled = features.apply_scaler(rows, scaler, G)
+    scored = scaled.join(bayes.gaussian_model_rows(model, G), G).withColumn(
         "scores", bayes.gaussian_scores(F.col("features"), F.col("log_priors"), F.col("means"),
                                         F.col("variances")))
     return (scored.withColumn("predicted", bayes.best_class(F.col("classes"), F.col("scores")))
-            .withColumn("probabilities", bayes.softmax(F.col("scores")))
-            .select("row_id", "dataset", "label", "predicted", "classes", "probabilities"))
+            .withColumn("probabilities", bayes.softmax(F.col("scores"))))
+
+
+def nb_score_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each data set's model with its scaler, reload both and classify the unlabelled rows with them."""
+    _stored_gaussian(spark, data_dir)
+    return (classified(inputs.query_rows(spark, data_dir), *load_gaussian(spark, data_dir))
+            .select("row_id", "dataset", "predicted", "classes", "probabilities"))
 
 
 def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:

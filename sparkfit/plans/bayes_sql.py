@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the naive Bayes fitting jobs return."""
 
-from .preparation_sql import CLEAN_ROWS, POSITIONS, fold_sides
+from .preparation_sql import CLEAN_ROWS, POSITIONS, VALID_QUERY_ROWS, fold_sides
 
 TRAINING_ROWS = f"SELECT * FROM ({POSITIONS}) WHERE pos < floor(n * 8e-1)"
 
@@ -55,24 +55,22 @@ BERNOULLI_FEATURE_IMPORTANCE = f"""
 SELECT dataset, feature_idx, var_pop(p) AS importance FROM ({BERNOULLI_PROBABILITIES}) GROUP BY dataset, feature_idx
 """
 
-# Every test row's Gaussian score for every training class of its data set.
-GAUSSIAN_TEST_SCORES = f"""
-WITH test AS (SELECT * FROM ({POSITIONS}) WHERE pos >= floor(n * 8e-1)),
-sc AS (SELECT dataset, feature_idx, avg(x) AS m,
+
+def gaussian_posteriors(rows: str) -> str:
+    """Predicted label, classes and posteriors of ``rows`` (row_id, dataset, label, features) under the fitted models."""
+    return f"""
+WITH sc AS (SELECT dataset, feature_idx, avg(x) AS m,
               CASE WHEN stddev_pop(x) < 1e-10 THEN 1.0 ELSE stddev_pop(x) END AS sd
        FROM ({TRAINING_CELLS}) GROUP BY dataset, feature_idx),
 cells AS (SELECT row_id, dataset, label, unnest(features) AS x, generate_subscripts(features, 1) - 1 AS feature_idx
-          FROM test),
+          FROM ({rows})),
 z AS (SELECT c.row_id, c.dataset, c.label, c.feature_idx, (c.x - sc.m) / sc.sd AS z
-      FROM cells c JOIN sc USING (dataset, feature_idx))
-SELECT z.row_id, z.dataset, z.label, g.label AS cls,
-       ln(g.prior) + sum(-pow(z.z - g.mean, 2) / (2 * g.variance) - 0.5 * ln(2 * pi() * g.variance)) AS score
-FROM z JOIN ({GAUSSIAN_CLASS_STATISTICS}) g USING (dataset, feature_idx)
-GROUP BY z.row_id, z.dataset, z.label, g.label, g.prior
-"""
-
-GAUSSIAN_POSTERIORS = f"""
-WITH s AS (SELECT *, exp(score - max(score) OVER (PARTITION BY row_id)) AS e FROM ({GAUSSIAN_TEST_SCORES})),
+      FROM cells c JOIN sc USING (dataset, feature_idx)),
+scores AS (SELECT z.row_id, z.dataset, z.label, g.label AS cls,
+                  ln(g.prior) + sum(-pow(z.z - g.mean, 2) / (2 * g.variance) - 0.5 * ln(2 * pi() * g.variance)) AS score
+           FROM z JOIN ({GAUSSIAN_CLASS_STATISTICS}) g USING (dataset, feature_idx)
+           GROUP BY z.row_id, z.dataset, z.label, g.label, g.prior),
+s AS (SELECT *, exp(score - max(score) OVER (PARTITION BY row_id)) AS e FROM scores),
 p AS (SELECT *, e / sum(e) OVER (PARTITION BY row_id) AS post,
              row_number() OVER (PARTITION BY row_id ORDER BY score DESC, cls) AS place FROM s)
 SELECT row_id, dataset, label, max(CASE WHEN place = 1 THEN cls END)::INT AS predicted,
@@ -81,6 +79,14 @@ SELECT row_id, dataset, label, max(CASE WHEN place = 1 THEN cls END)::INT AS pre
 FROM p GROUP BY row_id, dataset, label
 """
 
+
+GAUSSIAN_POSTERIORS = gaussian_posteriors(f"SELECT * FROM ({POSITIONS}) WHERE pos >= floor(n * 8e-1)")
+
+NEW_ROW_CLASSES = f"""
+SELECT row_id, dataset, predicted, classes, probabilities
+FROM ({gaussian_posteriors(f"SELECT *, NULL::INT AS label FROM ({VALID_QUERY_ROWS})")})
+"""
+
 GAUSSIAN_PREDICTIONS = f"SELECT row_id, dataset, label, predicted FROM ({GAUSSIAN_POSTERIORS})"
 
 GAUSSIAN_CLASS_POSTERIORS = f"SELECT row_id, classes, probabilities FROM ({GAUSSIAN_POSTERIORS})"

@@ -178,7 +178,10 @@ def knn_cv_classification(spark: SparkSession, data_dir: str, k: int = 5, folds:
 
 
 def knn_cv_regression(spark: SparkSession, data_dir: str, k: int = 5, folds: int = 5) -> DataFrame:
-    """Mean R squared over contiguous folds of uniform k-NN regression among the other rows."""
+    """Mean R squared over contiguous folds of uniform k-NN regression among the other rows.
+
+    Folds with a constant target have no R squared; a data set of only such folds gets 0 folds and a null mean.
+    """
     q, t = _cv_sides(inputs.clean_targets(spark, data_dir), "target", folds)
     nb = knn.knn_join(q.drop("target"), t, ["dataset", "cv_fold"], k=k, carry=["target"])
     pred = knn.weighted_mean(nb.withColumn("w", F.lit(1.0)), ["dataset", "cv_fold", "query_id"])
@@ -187,8 +190,7 @@ def knn_cv_regression(spark: SparkSession, data_dir: str, k: int = 5, folds: int
                 .agg(F.sum(e * e).alias("_res"), (F.var_pop("target") * F.count(F.lit(1))).alias("_tot")))
     per_fold = per_fold.withColumn("r2", F.when(F.col("_tot") == 0, F.lit(None))
                                    .otherwise(1 - F.col("_res") / F.col("_tot")))
-    return (per_fold.where(F.col("r2").isNotNull()).groupBy("dataset")
-            .agg(F.count(F.lit(1)).cast("int").alias("folds"), F.avg("r2").alias("mean_r2")))
+    return per_fold.groupBy("dataset").agg(F.count("r2").cast("int").alias("folds"), F.avg("r2").alias("mean_r2"))
 
 
 # ------------------------------------------------------------------- sweep
@@ -199,7 +201,17 @@ def knn_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     One neighbour join per (distance, p, scaling) at the largest k serves
     every k and weighting of that distance.
     """
-    configs = grid_configs(spark, data_dir, ("knn",))
+    return _grid_accuracy(spark, data_dir, grid_configs(spark, data_dir, ("knn",)))
+
+
+def knn_sweep_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sweep of ``knn_sweep`` on features as stored; the difference shows what scaling is worth."""
+    return _grid_accuracy(spark, data_dir, [{**c, "scaling": False} for c in grid_configs(spark, data_dir, ("knn",))])
+
+
+def _grid_accuracy(spark: SparkSession, data_dir: str, configs: list[dict]) -> DataFrame:
+    if not configs:
+        return spark.createDataFrame([], "config_id long, dataset string, accuracy double")
     rows = train_test_parts(inputs.clean_labelled(spark, data_dir), G)
     train = rows.where(F.col("part") == "train")
     test = rows.where(F.col("part") == "test")

@@ -121,14 +121,18 @@ WITH p AS (SELECT dataset, cv, query_id, any_value(truth) AS target, avg(value)
 f AS (SELECT dataset, cv, sum(pow(prediction - target, 2)) AS res, var_pop(target) * count(*) AS tot
       FROM p GROUP BY dataset, cv),
 r AS (SELECT dataset, CASE WHEN tot = 0 THEN NULL ELSE 1 - res / tot END AS r2 FROM f)
-SELECT dataset, count(*)::INT AS folds, avg(r2) AS mean_r2 FROM r WHERE r2 IS NOT NULL GROUP BY dataset
+SELECT dataset, count(r2)::INT AS folds, avg(r2) AS mean_r2 FROM r GROUP BY dataset
 """
 
 # Held-out accuracy of every nearest-neighbour configuration of the grid: the 80/20 split of the
 # clean labelled rows, features scaled with training statistics when the configuration scales.
-KNN_GRID_ACCURACY = f"""
-WITH g AS (SELECT config_id, k, distance, CASE WHEN distance = 'minkowski' THEN p_norm ELSE 2.0 END AS p,
-                  weighting, sigma, scaling FROM param_grid WHERE model = 'knn'),
+def grid_accuracy(scaling: str) -> str:
+    """Accuracy per configuration and data set; ``scaling`` is the SQL condition for scaled features."""
+    return f"""
+WITH g AS (SELECT config_id, coalesce(k, 5) AS k, coalesce(distance, 'euclidean') AS distance,
+                  CASE WHEN distance = 'minkowski' THEN coalesce(p_norm, 2.0) ELSE 2.0 END AS p,
+                  coalesce(weighting, 'uniform') AS weighting, coalesce(sigma, 1.0) AS sigma, {scaling} AS scaling
+           FROM param_grid WHERE model = 'knn'),
 metric AS (SELECT DISTINCT distance, p, scaling FROM g),
 parts AS (SELECT *, pos < floor(n * 8e-1) AS is_train
           FROM (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY row_id) - 1 AS pos,
@@ -168,3 +172,7 @@ v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY config_id, query_
 SELECT config_id, dataset, avg(CASE WHEN truth = label THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM v GROUP BY config_id, dataset
 """
+
+
+KNN_GRID_ACCURACY = grid_accuracy("coalesce(scaling, true)")
+KNN_GRID_UNSCALED_ACCURACY = grid_accuracy("false")

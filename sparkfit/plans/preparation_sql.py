@@ -104,13 +104,17 @@ SELECT c.row_id, c.dataset,
 FROM ({CLEAN_ROWS}) c JOIN ({SCALER}) s USING (dataset)
 """
 
-SCALED_QUERY_ROWS = f"""
-SELECT q.row_id, q.dataset, list_transform(q.features, lambda x, i: (x - s.means[i]) / s.stds[i]) AS features
-FROM query_rows q JOIN dataset_specs d USING (dataset) JOIN ({SCALER}) s USING (dataset)
+VALID_QUERY_ROWS = """
+SELECT q.row_id, q.dataset, q.features FROM query_rows q JOIN dataset_specs d USING (dataset)
 WHERE q.features IS NOT NULL AND len(q.features) = d.n_features
   AND NOT list_bool_or(list_transform(q.features, lambda x: x IS NULL OR isnan(x) OR isinf(x)))
 """
 
+SCALED_QUERY_ROWS = f"""
+SELECT q.row_id, q.dataset, list_transform(q.features, lambda x, i: (x - s.means[i]) / s.stds[i]) AS features
+FROM ({VALID_QUERY_ROWS}) q JOIN ({SCALER}) s USING (dataset)
+"""
+
 CLEAN_POINTS = """
 SELECT DISTINCT ON (point_id) point_id, dataset, x, y FROM xy_points
 WHERE x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x) AND y IS NOT NULL AND NOT isnan(y) AND NOT isinf(y)

@@ -140,6 +140,21 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic_models(spark, data_dir)
 
 
+def fit_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss and rate of every epoch of the default polynomial and logistic fits.
+
+    Logistic fits also give the share of training points classified right after
+    each update; for polynomial fits it is null.
+    """
+    fits, _ = _fit_polynomial(spark, data_dir, 2, POLYNOMIAL_DEFAULTS)
+    rows = [("polynomial", f["dataset"], e, loss, lr, None) for f in fits for e, loss, lr in f["history"]]
+    train = split_binary(spark, data_dir).where(F.col("part") == "train")
+    for f in regression.fit_logistic(train, ["dataset"], [(LOGISTIC_DEFAULTS, True)], keep_history=True):
+        epochs = zip(f["hist_loss"], f["hist_lr"], f["hist_accuracy"])
+        rows += [("logistic", f["dataset"], e, *values) for e, values in enumerate(epochs, 1)]
+    return spark.createDataFrame(rows, "family string, dataset string, epoch int, loss double, lr double, accuracy double")
+
+
 # -------------------------------------------------------------- stored models
 
 def stored_models(spark: SparkSession, data_dir: str, families: tuple[str, ...]) -> DataFrame:

@@ -19,6 +19,7 @@ CASES = [
     ("mean_log_likelihood", bayes_sql.MEAN_LOG_POSTERIOR, ["dataset"]),
     ("classification_report", bayes_sql.MACRO_REPORT, ["dataset"]),
     ("confidence_by_outcome", bayes_sql.CONFIDENCE_BY_OUTCOME, ["dataset"]),
+    ("nb_score_new_rows", bayes_sql.NEW_ROW_CLASSES, ["row_id"]),
     ("nb_cv", bayes_sql.GAUSSIAN_CV_ACCURACY, ["dataset"]),
 ]
 
@@ -38,6 +39,14 @@ def test_posteriors_sum_to_one_and_peak_at_prediction(spark):
         assert r["classes"][int(np.argmax(p))] == r["predicted"]
 
 
+def test_reloaded_model_labels_held_out_rows_alike(spark):
+    folder = data_dir("sf0.001")
+    bayes.nb_gaussian_fit(spark, folder)
+    test = bayes.split_labelled(spark, folder).where("part = 'test'")
+    again = bayes.classified(test, *bayes.load_gaussian(spark, folder)).select("row_id", "predicted")
+    assert sorted(again.collect()) == sorted(bayes.nb_predict(spark, folder).select("row_id", "predicted").collect())
+
+
 def _refit_accuracy(x, y, k):
     n = len(y)
     size = n // k

@@ -103,7 +103,9 @@ def test_reloaded_model_scores_like_classify(spark):
     assert again.reset_index(drop=True).equals(direct.reset_index(drop=True))
 
 
-def test_sweep_matches_brute_force_sql(spark):
-    expected = duck(data_dir("sf0.01")).execute(neighbors_sql.KNN_GRID_ACCURACY).fetchdf()
-    got = neighbors.knn_sweep(spark, data_dir("sf0.01"))
+@pytest.mark.parametrize("name,sql", [("knn_sweep", neighbors_sql.KNN_GRID_ACCURACY),
+                                      ("knn_sweep_scaling", neighbors_sql.KNN_GRID_UNSCALED_ACCURACY)])
+def test_sweep_matches_brute_force_sql(spark, name, sql):
+    expected = duck(data_dir("sf0.01")).execute(sql).fetchdf()
+    got = getattr(neighbors, name)(spark, data_dir("sf0.01"))
     assert_matches(got, expected, ["config_id", "dataset"], rtol=1e-12, atol=1e-12)

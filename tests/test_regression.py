@@ -109,3 +109,17 @@ def test_default_fits_run_and_history_ends_at_final_loss(spark):
 def test_logistic_fit_is_stored_and_accurate(spark):
     fits = jobs.logistic_fit(spark, data_dir("sf0.01")).where(F.col("accuracy").isNotNull()).collect()
     assert fits and all(0.5 <= f["accuracy"] <= 1.0 for f in fits)
+
+
+def test_histories_end_where_the_fits_do(spark):
+    folder = data_dir("sf0.001")
+    history = jobs.fit_histories(spark, folder).toPandas()
+    fits = {("polynomial", r.dataset): (r.epochs, r.loss, None) for r in jobs.polynomial_fit(spark, folder).collect()}
+    fits |= {("logistic", r.dataset): (r.epochs, r.loss, r.accuracy) for r in jobs.logistic_fit(spark, folder).collect()}
+    assert set(fits) == set(zip(history["family"], history["dataset"]))
+    for key, run in history.groupby(["family", "dataset"]):
+        run = run.sort_values("epoch")
+        epochs, loss, accuracy = fits[key]
+        assert run["epoch"].tolist() == list(range(1, epochs + 1)) and run["lr"].is_monotonic_decreasing
+        assert run["loss"].iloc[-1] == pytest.approx(loss, rel=1e-9, abs=1e-12)
+        assert run["accuracy"].isna().all() if accuracy is None else run["accuracy"].iloc[-1] == accuracy
