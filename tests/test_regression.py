@@ -123,3 +123,14 @@ def test_histories_end_where_the_fits_do(spark):
         assert run["epoch"].tolist() == list(range(1, epochs + 1)) and run["lr"].is_monotonic_decreasing
         assert run["loss"].iloc[-1] == pytest.approx(loss, rel=1e-9, abs=1e-12)
         assert run["accuracy"].isna().all() if accuracy is None else run["accuracy"].iloc[-1] == accuracy
+
+
+def test_accuracy_history_is_the_same_in_one_task_and_spread(spark):
+    x = np.random.default_rng(1).normal(0, 1, 200)  # made up for the test
+    df = spark.createDataFrame([("d", i, float(v), int(v > 0.3 * (i % 5 - 2))) for i, v in enumerate(x)],
+                               "dataset string, point_id long, x double, label int")
+    problems = [(optim.Config(epochs=4), True)]
+    one, spread = (regression.fit_logistic(df, ["dataset"], problems, local_row_limit=limit, keep_history=True)[0]
+                   for limit in (1_000, 0))
+    assert len(one["hist_accuracy"]) == 4
+    assert one["hist_accuracy"] == pytest.approx(spread["hist_accuracy"])
