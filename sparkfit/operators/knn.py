@@ -1,15 +1,17 @@
 """Exact k-nearest-neighbour join.
 
-Exact search costs queries x training rows x width, and one data set may
-hold a third of all rows, so neither side is ever gathered whole.  Per join
-key (a data set, or a data set and fold) both sides are hashed into blocks
-of bounded size; every (query block, training block) pair of the same key
-meets in one co-grouped task, which computes the block's distances with
-NumPy and keeps only the best k per query (equal distances go to the smaller
-training id).  The candidate lists, k per query per training block, are then
-cut to the final k with a window on the query id, which Spark trims with a
-group limit before the shuffle.  Each side is copied once per block of the
-other side, so the shuffle is bounded by rows x blocks, never by pairs.
+Per join key (a data set, or a data set and fold) the training rows are put
+into cells of bounded size (``cells``).  A query is first compared with the rows
+of its own cell, and then only with those of cells that are no farther away
+than the k-th neighbour found there, ties included.  How many cells that are
+depends on how the data lie, not on how many rows there are; in many dimensions
+without structure it can be most of them.
+
+A cell may still be met by many queries, or hold many equal rows.  Both sides
+of a cell are therefore hashed into blocks of bounded size, and every (query
+block, training block) pair meets in one co-grouped task, which keeps the best
+k per query (equal distances go to the smaller training id).  A window on the
+query id cuts these candidates to the final k.
 
 Distances (on already scaled vectors, computed by subtraction, not by the
 ``a^2 + b^2 - 2ab`` shortcut, so ties and tiny distances stay exact):
@@ -19,19 +21,24 @@ Distances (on already scaled vectors, computed by subtraction, not by the
 
 from __future__ import annotations
 
-import math
+import pickle
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from ..session import shared_dir, ship_package
+from .cells import Cells, placed
 from .sizing import collect_small
 
 METRICS = ("euclidean", "manhattan", "minkowski", "cosine")
 QUERY_BLOCK_ROWS = 2048
 TRAIN_BLOCK_ROWS = 8192
+# Most cells of one key are 2 ** MAX_DEPTH; beyond that cells grow and are searched in blocks.
+MAX_DEPTH = 12
+# Training rows per cell that the cuts are fitted on.
+SAMPLE_PER_CELL = 32
 # Elements of the (queries x training rows x width) difference tensor held at once.
 CHUNK_ELEMENTS = 4_000_000
 
@@ -69,8 +76,11 @@ def _euclidean_top_k(qf: np.ndarray, tf: np.ndarray, kk: int):
     kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
     bound = kth + 2 * SLACK * (qn + tn.max()) + 1e-300
     rows, cols = np.nonzero(approx <= bound[:, None])
-    diff = qf[rows] - tf[cols]
-    exact = np.sqrt((diff * diff).sum(1))
+    exact = np.empty(len(rows))
+    step = max(1, CHUNK_ELEMENTS // max(1, qf.shape[1]))
+    for lo in range(0, len(rows), step):
+        diff = qf[rows[lo:lo + step]] - tf[cols[lo:lo + step]]
+        exact[lo:lo + step] = np.sqrt((diff * diff).sum(1))
     order = np.lexsort((cols, exact, rows))
     rows, cols, exact = rows[order], cols[order], exact[order]
     starts = np.searchsorted(rows, np.arange(len(qf)))
@@ -107,13 +117,89 @@ def block_top_k(qf: np.ndarray, tf: np.ndarray, t_ids: np.ndarray, k: int, metri
     return np.vstack(idx_out), np.vstack(dist_out)
 
 
-def _blocks(n: int, per_block: int) -> int:
-    return max(1, math.ceil(n / per_block))
+def _fitted_cells(train: DataFrame, depths: dict[int, int], rows: dict[int, int], metric: str) -> dict[int, Cells]:
+    """Cells of each key number with a depth above 0, fitted in one task per key on a bounded sample."""
+    shares = [(g, d, min(1.0, SAMPLE_PER_CELL * 2**d / rows[g])) for g, d in depths.items() if d]
+    wanted = F.broadcast(train.sparkSession.createDataFrame(shares, "_g int, _depth int, _share double"))
+    drawn = F.pmod(F.xxhash64("train_id", F.lit("sample")), F.lit(1 << 30)) < F.col("_share") * (1 << 30)
+
+    def fit(sample: pd.DataFrame) -> pd.DataFrame:
+        cells = Cells(placed(np.vstack(sample["features"]), metric), int(sample["_depth"].iloc[0]))
+        return pd.DataFrame({"_g": sample["_g"].iloc[:1], "cells": [pickle.dumps(cells)]})
+
+    fitted = (train.join(wanted, "_g").where(drawn).select("_g", "_depth", "features")
+              .groupBy("_g").applyInPandas(fit, "_g int, cells binary"))
+    return {r["_g"]: pickle.loads(r["cells"]) for r in collect_small(fitted)}
+
+
+def _with_cell(df: DataFrame, cells: dict[int, Cells], metric: str) -> DataFrame:
+    """Add ``_cell``, the cell of each row; 0 for keys that have only one."""
+    if not cells:
+        return df.withColumn("_cell", F.lit(0))
+
+    @F.pandas_udf("int")
+    def cell(groups: pd.Series, features: pd.Series) -> pd.Series:
+        out = np.zeros(len(groups), np.int32)
+        for g, at in groups.groupby(groups.to_numpy()).indices.items():
+            if g in cells:
+                out[at] = cells[g].of(placed(np.vstack(features.iloc[at]), metric))
+        return pd.Series(out)
+
+    return df.withColumn("_cell", cell("_g", "features"))
+
+
+def _cells_in_reach(queries: DataFrame, cells: dict[int, Cells], metric: str, p: float) -> DataFrame:
+    """One row per query and cell, other than its own, within the query's ``_radius``."""
+    @F.pandas_udf("array<int>")
+    def reach(groups: pd.Series, own: pd.Series, features: pd.Series, radius: pd.Series) -> pd.Series:
+        out = [[]] * len(groups)
+        for g, at in groups.groupby(groups.to_numpy()).indices.items():
+            if g in cells:
+                near = cells[g].within(placed(np.vstack(features.iloc[at]), metric), radius.to_numpy()[at], metric, p)
+                for i, found in zip(at, near):
+                    out[i] = found[found != own.iat[i]].tolist()
+        return pd.Series(out)
+
+    return queries.withColumn("_cell", F.explode(reach("_g", "_cell", "features", "_radius")))
+
+
+def _search_cells(queries: DataFrame, train: DataFrame, carry: list[str], k: int, metric: str, p: float,
+                  query_block_rows: int, train_block_rows: int) -> DataFrame:
+    """Up to k candidates per query and training block of the cells that both sides name."""
+    at = ["_g", "_cell"]
+    blocks = lambda df, rows, name: df.groupBy(*at).agg(F.ceil(F.count("*") / rows).cast("int").alias(name))
+    # At most 2 ** MAX_DEPTH rows for each key.
+    sizes = F.broadcast(blocks(queries, query_block_rows, "_nqb").join(blocks(train, train_block_rows, "_ntb"), at))
+    block = lambda name, n: F.pmod(F.xxhash64(name), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    # Fresh attributes, so that two sides with common origins can meet.
+    fresh = lambda *names: [F.col(c).alias(c) for c in names]
+    q = (queries.join(sizes, at).withColumn("_qb", block("query_id", "_nqb")).withColumn("_tb", every("_ntb"))
+         .select(*fresh(*at, "_qb", "_tb", "query_id", "features")))
+    t = (train.join(sizes, at).withColumn("_tb", block("train_id", "_ntb")).withColumn("_qb", every("_nqb"))
+         .select(*fresh(*at, "_qb", "_tb", "train_id", "features", *carry)))
+    carried = "".join(f", {c} {train.schema[c].dataType.simpleString()}" for c in carry)
+    columns = ["_g", "query_id", "neighbor_id", "distance", *carry]
+
+    def search(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
+        if qpdf.empty or tpdf.empty:
+            return pd.DataFrame({c: [] for c in columns})
+        tpdf = tpdf.sort_values("train_id", kind="stable")
+        t_ids = tpdf["train_id"].to_numpy()
+        idx, dist = block_top_k(np.vstack(qpdf["features"]), np.vstack(tpdf["features"]), t_ids, k, metric, p)
+        flat = idx.ravel()
+        found = {"_g": qpdf["_g"].iloc[0], "query_id": np.repeat(qpdf["query_id"].to_numpy(), idx.shape[1]),
+                 "neighbor_id": t_ids[flat], "distance": dist.ravel()}
+        return pd.DataFrame(found | {c: tpdf[c].to_numpy()[flat] for c in carry})
+
+    by = [*at, "_qb", "_tb"]
+    return q.groupBy(*by).cogroup(t.groupBy(*by)).applyInPandas(
+        search, "_g int, query_id bigint, neighbor_id bigint, distance double" + carried)
 
 
 def knn_join(queries: DataFrame, train: DataFrame, keys: list[str], k: int = 5, metric: str = "euclidean",
-             p: float = 2.0, carry: list[str] | None = None, exclude_self: bool = False,
-             query_block_rows: int = QUERY_BLOCK_ROWS, train_block_rows: int = TRAIN_BLOCK_ROWS) -> DataFrame:
+             p: float = 2.0, carry: list[str] | None = None, query_block_rows: int = QUERY_BLOCK_ROWS,
+             train_block_rows: int = TRAIN_BLOCK_ROWS) -> DataFrame:
     """The k nearest training rows of every query row with the same ``keys``.
 
     ``queries``: keys, ``query_id``, ``features``.  ``train``: keys,
@@ -128,63 +214,33 @@ def knn_join(queries: DataFrame, train: DataFrame, keys: list[str], k: int = 5,
         raise ValueError("k and p must be positive")
     carry = carry or []
     spark = queries.sparkSession
-    # Fresh attributes, so that two sides taken from one table can meet.
-    queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])
-    train = train.select(*[F.col(c).alias(c) for c in train.columns])
     ship_package(spark)
-    nq = {tuple(r[c] for c in keys): r["n"] for r in
-          collect_small(queries.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))}
-    nt = {tuple(r[c] for c in keys): r["n"] for r in
-          collect_small(train.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))}
-    common = [key for key in nq if key in nt]
-    key_types = {c: queries.schema[c].dataType.simpleString() for c in keys}
-    plan_rows = [(*key, _blocks(nq[key], query_block_rows), _blocks(nt[key], train_block_rows))
-                 for key in common]
-    plan_schema = ", ".join(f"{c} {key_types[c]}" for c in keys) + ", _nqb int, _ntb int"
-    plan = F.broadcast(spark.createDataFrame(plan_rows, plan_schema))
-
-    q = (queries.join(plan, keys)
-         .withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.col("_nqb")).cast("int"))
-         .withColumn("_tb", F.explode(F.sequence(F.lit(0), F.col("_ntb") - 1)))
-         .select(*keys, "_qb", "_tb", "query_id", "features"))
-    t = (train.join(plan, keys)
-         .withColumn("_tb", F.pmod(F.xxhash64("train_id"), F.col("_ntb")).cast("int"))
-         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1)))
-         .select(*keys, "_qb", "_tb", "train_id", "features", *carry))
-    carry_types = {c: train.schema[c].dataType.simpleString() for c in carry}
-    out_schema = (", ".join(f"{c} {key_types[c]}" for c in keys)
-                  + ", query_id bigint, neighbor_id bigint, distance double"
-                  + "".join(f", {c} {carry_types[c]}" for c in carry))
-    out_cols = [*keys, "query_id", "neighbor_id", "distance", *carry]
+    counts = collect_small(train.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
+    key_types = ", ".join(f"{c} {train.schema[c].dataType.simpleString()}" for c in keys)
+    numbers = F.broadcast(spark.createDataFrame([(*(r[c] for c in keys), g) for g, r in enumerate(counts)],
+                                                f"{key_types}, _g int"))
+    rows = {g: r["n"] for g, r in enumerate(counts)}
+    depths = {g: min(MAX_DEPTH, (-(-n // train_block_rows) - 1).bit_length()) for g, n in rows.items()}
+    q = queries.join(numbers, keys).select("_g", "query_id", "features")
+    t = train.join(numbers, keys).select("_g", "train_id", "features", *carry)
+    cells = _fitted_cells(t, depths, rows, metric) if any(depths.values()) else {}
+    q, t = _with_cell(q, cells, metric), _with_cell(t, cells, metric)
 
-    def search(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
-        if qpdf.empty or tpdf.empty:
-            return pd.DataFrame({c: [] for c in out_cols})
-        tpdf = tpdf.sort_values("train_id", kind="stable")
-        tf = np.vstack([np.asarray(v, float) for v in tpdf["features"]])
-        qf = np.vstack([np.asarray(v, float) for v in qpdf["features"]])
-        t_ids = tpdf["train_id"].to_numpy()
-        kk = k + 1 if exclude_self else k
-        idx, dist = block_top_k(qf, tf, t_ids, kk, metric, p)
-        q_ids = qpdf["query_id"].to_numpy()
-        rows_q = np.repeat(q_ids, idx.shape[1])
-        flat = idx.ravel()
-        res = pd.DataFrame({"query_id": rows_q, "neighbor_id": t_ids[flat], "distance": dist.ravel()})
-        if exclude_self:
-            res = res[res["query_id"] != res["neighbor_id"]]
-            flat = flat[(rows_q != t_ids[flat])]
-        for c in carry:
-            res[c] = tpdf[c].to_numpy()[flat]
-        for c in keys:
-            res[c] = qpdf[c].iloc[0]
-        return res[out_cols]
-
-    candidates = (q.groupBy(*keys, "_qb", "_tb")
-                  .cogroup(t.groupBy(*keys, "_qb", "_tb"))
-                  .applyInPandas(search, out_schema))
-    w = Window.partitionBy(*keys, "query_id").orderBy("distance", "neighbor_id")
-    return (candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(*keys, "query_id", "rank", "neighbor_id", "distance", *carry))
+    def best(candidates: DataFrame) -> DataFrame:
+        w = Window.partitionBy("_g", "query_id").orderBy("distance", "neighbor_id")
+        return candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+    search = lambda side: _search_cells(side, t, carry, k, metric, p, query_block_rows, train_block_rows)
+    nearest = best(search(q))
+    if cells:
+        shared_dir(spark)
+        nearest = nearest.checkpoint()
+        # A query that found fewer than k rows in its own cell has to look everywhere.
+        radius = nearest.where(F.col("rank") == k).select("_g", "query_id", F.col("distance").alias("_radius"))
+        reached = q.join(radius, ["_g", "query_id"], "left").fillna(float("inf"), ["_radius"])
+        farther = search(_cells_in_reach(reached, cells, metric, p))
+        nearest = best(nearest.drop("rank").unionByName(farther))
+    return nearest.join(numbers, "_g").select(*keys, "query_id", "rank", "neighbor_id", "distance", *carry)
 
 
 def neighbor_weight(distance: Column, weighting: str = "uniform", sigma: float = 1.0) -> Column:

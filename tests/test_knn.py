@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkfit.operators import knn
+from sparkfit.operators import cells, knn
 from sparkfit.plans import neighbors, neighbors_sql, preparation_sql
 
 from .compare import assert_matches, data_dir, duck
@@ -45,7 +45,7 @@ def _sides(spark, n_train=300, n_query=40, seed=2):
     return train, queries, t, q
 
 
-@pytest.mark.parametrize("metric", ["euclidean", "manhattan", "cosine"])
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan", "minkowski", "cosine"])
 def test_blocked_plan_equals_single_block_and_brute_force(spark, metric):
     train, queries, t, q = _sides(spark)
     one = knn.knn_join(queries, train, ["dataset"], k=7, metric=metric, carry=["label"]).toPandas()
@@ -62,6 +62,37 @@ def test_blocked_plan_equals_single_block_and_brute_force(spark, metric):
         assert got["neighbor_id"].tolist() == ids[order].tolist()
 
 
+def test_many_equal_rows_are_searched_in_blocks(spark):
+    train = spark.createDataFrame([("g", i, [1.0, 1.0], 0) for i in range(200)] + [("g", 500 + i, [float(i), 0.0], 1) for i in range(5)],
+                                  "dataset string, train_id long, features array<double>, label int")
+    query = spark.createDataFrame([("g", 1, [1.0, 1.0]), ("g", 2, [9.0, 0.0])], "dataset string, query_id long, features array<double>")
+    found = knn.knn_join(query, train, ["dataset"], k=3, train_block_rows=20).orderBy("query_id", "rank").collect()
+    assert [r["neighbor_id"] for r in found] == [0, 1, 2, 504, 503, 502]
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan", "minkowski", "cosine"])
+def test_measured_pairs_grow_slower_than_all_pairs(metric):
+    rng = np.random.default_rng(5)
+    centers = rng.normal(0, 10, (40, 3))
+
+    def measured(depth):
+        n = 64 * 2**depth
+        rows, queries = (cells.placed(centers[rng.integers(0, 40, m)] + rng.normal(0, 1, (m, 3)), metric) for m in (n, 200))
+        tree = cells.Cells(rows, depth)
+        own = tree.of(rows)
+        sizes = np.bincount(own, minlength=2**depth)
+        total = 0
+        for query, home in zip(queries, tree.of(queries)):
+            near = np.sort(knn.distances(query[None], rows[own == home], metric, 3.0)[0])[4]
+            reached = tree.within(query[None], np.array([near]), metric, 3.0)[0]
+            within = knn.distances(query[None], rows, metric, 3.0)[0] <= near
+            assert set(own[within]) <= set(reached)
+            total += sizes[reached].sum()
+        return total
+
+    assert measured(8) < 3 * measured(4)  # with 16 times the rows
+
+
 def test_minkowski_reduces_to_manhattan_and_euclidean(spark):
     train, queries, _, _ = _sides(spark, seed=4)
     for p, metric in ((1.0, "manhattan"), (2.0, "euclidean")):
