@@ -117,7 +117,8 @@ def write_warc(records: DataFrame, path: str) -> None:
     """Write records as gzipped WARC 1.1 files.
 
     A revisit keeps its HTTP header, which states the payload's length, and
-    leaves the payload to the record it refers to.
+    leaves the payload to the record it refers to.  Compression favours speed,
+    since it takes most of the time of writing.
     """
     line = lambda name, value: F.when(value.isNotNull(), F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))).otherwise(F.lit(""))
     revisit = F.col("type") == "revisit"
@@ -132,7 +133,8 @@ def write_warc(records: DataFrame, path: str) -> None:
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"))
     # The text writer puts a string's bytes out unchanged, so binary blocks survive the cast.
     (records.select(F.concat(header.cast("binary"), block).cast("string").alias("value")).write
-     .option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .option("lineSep", "\r\n\r\n").option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
+     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
