@@ -166,6 +166,22 @@ def test_perspectives_mark_what_each_speaker_said(spark):
     assert "user name=bob" in next(r.text for r in rows if r.speaker == "ann")
 
 
+def test_long_dialogues_are_rendered_whole_for_every_speaker(spark):
+    # made-up turns: ann speaks in the first part only, the third has a system turn alone, and one dialogue has no id
+    n = perspectives.PART_TURNS
+    turns = [(c, *t) for c in (1, None) for t in [
+        (0, "system", "Rules."), (1, "ann", "Hi"), (2, "bob", "Yes"), (n, "bob", "Still here"), (2 * n, "system", "Closed.")]]
+    rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    got = {(r.conv_id, r.part, r.speaker): r for r in rows}
+    assert len(rows) == len(got) == 12
+    for (_, part, speaker), r in got.items():
+        assert r.n_turns == (3, 1, 1)[part]
+        assert r.text.startswith("<|im_start|>system\nRules.<|im_end|>\n") and r.text.count("Rules.") == 1
+        assert ("Closed." in r.text) == (part == 2)
+        words = {(0, "ann"): ["Hi"], (0, "bob"): ["Yes"], (1, "bob"): ["Still here"]}.get((part, speaker), [])
+        assert [r.text[s.start:s.start + s.length] for s in r.learn] == [w + "<|im_end|>" for w in words]
+
+
 def test_archives_survive_the_round_trip(spark, tmp_path):
     # made-up archives of both versions, with an empty payload, a repeated one and one that is no valid text
     payloads = [b"<p>one</p>", b"", b"\xff\xfe\r\n\r\nWARC/1.1", b"<p>one</p>", b""]
