@@ -135,7 +135,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .select("doc_id", "n_words", covered.alias("n_hit"), "items"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those that contain a window of a benchmark item."""
-    hit = benchmark_hits(docs, benchmark).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, row: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` without those that contain a window of a benchmark item.
+
+    The column ``row`` tells rows apart, so it must be unique, without nulls and
+    the same at every read.
+    """
+    hits = benchmark_hits(docs.select(F.col(row).alias("doc_id"), "text"), benchmark)
+    return docs.join(hits.where("n_hit > 0").select(F.col("doc_id").alias(row)), row, "left_anti").select(docs.columns)

@@ -213,7 +213,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def keep_one_per_component(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that name their component: one document of each group of similar ones."""
-    copies = similar_documents(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+def keep_one_per_component(docs: DataFrame, row: str = "doc_id") -> DataFrame:
+    """One row of ``docs`` for each group of similar ones: that with the smallest ``doc_id``.
+
+    The column ``row`` tells rows apart, so it must be unique, without nulls and
+    the same at every read.  A null ``doc_id`` comes last.
+    """
+    components = (similar_documents(docs.select(F.col(row).alias("doc_id"), "text"))
+                  .select(F.col("doc_id").alias("_row"), "component_id"))
+    ids = docs.select(F.col(row).alias("_row"), F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.col(row).alias("row")).alias("id"))
+    kept = components.join(ids, "_row").groupBy("component_id").agg(F.min("id")["row"].alias(row)).select(row)
+    return docs.join(kept, row, "left_semi").select(docs.columns)

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from sparkfit.llm import (archives, byte_pairs, decontamination, jaccard_join, language, packing, perspectives, quality,
                           sketches, toxicity)
 from sparkfit.llm.components import connected_components
@@ -138,6 +139,22 @@ def test_benchmark_hits_match_a_search_for_every_window(spark, docs):
     assert decontamination.drop_contaminated(docs, benchmark.where("false")).count() == len(texts)
 
 
+def test_pipeline_removes_rows_whatever_their_ids(spark, tmp_path, monkeypatch):
+    # made-up documents: copies with one id or none, and an id that a clean and a contaminated text share
+    text = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(1, "a"), (1, "a"), (None, "a"), (None, "b"), (None, "b"), (2, "c"), (2, "leak"), (None, "leaked"), (None, "d"), (4, "e"), (3, "e")]
+    docs = spark.createDataFrame([(i, text(t)) for i, t in rows], "doc_id long, text string").repartition(3)
+    spark.createDataFrame([(1, text("leak")), (2, text("leaked"))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(corpus_pipeline.toxicity, "fit_toxicity", lambda docs, labels: lambda texts: np.zeros(len(texts)))
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+    assert docs.columns == ["doc_id", "text"]
+    got = collections.Counter((r.doc_id, r.text) for r in docs.collect())
+    assert got == collections.Counter((i, text(t)) for i, t in [(1, "a"), (None, "b"), (2, "c"), (None, "d"), (3, "e")])
+
+
 def test_sketches_estimate_overlap_and_merge(spark, docs):
     words = [f"w{i}" for i in range(3_000)]
     pair = spark.createDataFrame([(" ".join(words[:2_000]), " ".join(words[1_000:])), ("", None)], "a string, b string")
