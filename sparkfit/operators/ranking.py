@@ -24,7 +24,8 @@ def with_positions(df: DataFrame, group: list[str], order: list[str],
     """Add ``pos`` (rank by ``order`` within ``group``, from 0) and the group size.
 
     ``order`` must identify a row inside its group (ties make ``pos`` arbitrary
-    among the tied rows).  The first ordering column must be numeric.  With
+    among the tied rows).  The first ordering column must be numeric; rows without
+    a value in it come last.  The group columns must not be null.  With
     ``materialize`` the input is checkpointed first; pass False when it is
     already a stored table.
     """
@@ -39,9 +40,9 @@ def with_positions(df: DataFrame, group: list[str], order: list[str],
     keyed = df.withColumn("_ord", F.col(lead).cast("double"))
     probs = [i / ranges for i in range(1, ranges)]
     cuts = keyed.approxQuantile("_ord", probs, 1.0 / (4 * ranges)) if probs else []
-    splits = [float("-inf")] + sorted({c for c in cuts if c == c}) + [float("inf")]
+    splits = [float("-inf")] + (sorted({c for c in cuts if c == c}) or [0.0]) + [float("inf")]
     bucketed = (Bucketizer(splits=splits, inputCol="_ord", outputCol="_range", handleInvalid="keep")
-                .transform(keyed).drop("_ord"))
+                .transform(keyed).drop("_ord").fillna(float(len(splits)), ["_range"]))
     counts = bucketed.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_cells"))
     before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cells").over(before), F.lit(0)))

@@ -86,3 +86,11 @@ def test_every_clean_row_is_valid(spark):
     specs = read_table(spark, data_dir("sf0.01"), "dataset_specs")
     bad = rows.join(specs, "dataset").where(F.size("features") != F.col("n_features")).count()
     assert bad == 0
+
+
+def test_rows_without_an_ordering_value_come_last(spark):
+    from sparkfit.operators.ranking import with_positions
+
+    rows = spark.createDataFrame([("a", 5), ("a", None), ("a", 1), ("b", None)], "g string, id long")
+    got = {(r.g, r.id): (r.pos, r.n) for r in with_positions(rows, ["g"], ["id"]).collect()}
+    assert got == {("a", 1): (0, 3), ("a", 5): (1, 3), ("a", None): (2, 3), ("b", None): (0, 1)}
