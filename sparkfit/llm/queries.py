@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (byte_pairs, decontamination, jaccard_join, language, packing, perspectives, quality, sketches,
-               toxicity)
+from . import (byte_pairs, decontamination, jaccard_join, language, lexical_search, manifest, mixing, packing,
+               perspectives, quality, sketches, toxicity)
 from .samples import remainder, score_rows
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -97,3 +97,34 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation from the side of each of its speakers."""
     return perspectives.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item by the words that they share, and return the ten best."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.ranked_documents(docs, items, "item_id")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash all documents into one tree, and show that each proof holds for its row and fails for an altered one.
+
+    In about a seventh of the rows, the proof is tried on a copy with a changed length.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    record = lambda n_chars: manifest.record_hash([F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")])
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    rows = docs.select("doc_id", "lang", record(F.col("n_chars")).alias("leaf"),
+                       F.when(altered, record(F.col("n_chars") + 1)).alias("altered"))
+    rows = manifest.manifest(rows, "lang", "doc_id", "leaf")
+    rows = rows.withColumn("folded_root", manifest.folded(F.col("path"), F.coalesce("altered", "leaf")))
+    return rows.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("path.hash", ""), 256).alias("proof_sha256"),
+                       "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the documents of all sources to one and a half times their words, with weights 5, 2 and 1 in turn."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    weigh = lambda names: [(5, 2, 1)[i % 3] for i in range(len(names))]
+    rows = mixing.mix(read_table(spark, data_dir, "documents"), F.array("source"), words, weigh)
+    return rows.select("doc_id", "size", F.col("sources")[0]["size"].alias("source_size"),
+                       F.col("sources")[0]["target"].alias("target"), "taken")
