@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrow_text import ALPHANUMERIC, Words, from_columns, hash_bitmap, hash_runs, in_bitmap, map_texts, runs_of_words
+from .samples import numbered_rows
 
 WINDOW = 10
 GRAM = 5
@@ -74,11 +75,11 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The words of each document that lie in a window of a benchmark item.
 
-    Returns per ``doc_id``: ``n_words``, ``n_hit`` (words inside any occurring
+    Returns per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurring
     window) and ``items`` (sorted ids, as strings, of the items with occurring
     windows).  Null and empty texts have no words and no hits; a null item id
-    counts its hits but is not listed.  Rows that share a ``doc_id`` are
-    reported as one, with the hits of all of them.
+    counts its hits but is not listed.  Rows that share a ``doc_id``, or have none,
+    are reported separately.
     """
     from ..session import shared_dir
 
@@ -87,10 +88,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     table = hash_bitmap(windows.select("gram"), FINGERPRINT_BITS)
     shorter = [r[0] for r in windows.where(f"size > 0 and size < {WINDOW}").select("size").distinct().collect()]
     hit = pa.struct([("start", pa.int32()), ("size", pa.int32()), ("run", pa.int64())])
-    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("hits", pa.list_(hit))])
+    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()), ("hits", pa.list_(hit))])
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words(batch.column(1), ALPHANUMERIC)
+        words = Words(batch.column(2), ALPHANUMERIC)
         counts = words.counts
         kept = _fingerprints(words)
         kept = kept[in_bitmap(table, hash_runs(words.hashes, kept, GRAM))]
@@ -115,12 +116,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         local = starts - np.repeat(words.bounds[:-1], np.diff(bounds))
         hits = pa.StructArray.from_arrays([pa.array(local.astype(np.int32)), pa.array(sizes.astype(np.int32)),
                                            pa.array(runs.view(np.int64))], fields=list(hit))
-        return from_columns(schema, doc_id=batch.column(0), n_words=counts,
+        return from_columns(schema, row=batch.column(0), doc_id=batch.column(1), n_words=counts,
                             hits=pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), hits))
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text"))
-    scanned = map_texts(rows, "text", "doc_id long, n_words long, hits array<struct<start: int, size: int, run: long>>", scan)
-    spans = scanned.select("doc_id", "n_words", F.explode_outer("hits").alias("hit")).select("doc_id", "n_words", "hit.*")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text"))
+    scanned = map_texts(rows, "text", "row long, doc_id long, n_words long, hits array<struct<start: int, size: int, run: long>>", scan)
+    own = ["row", "doc_id", "n_words"]
+    spans = scanned.select(*own, F.explode_outer("hits").alias("hit")).select(*own, "hit.*")
     items = windows.where("size > 0").select("item_id", "size", "run", F.lit(True).alias("found")).distinct()
     spans = spans.join(items, ["run", "size"], "left")
     covered = F.aggregate(
@@ -129,17 +131,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.greatest(a["end"], s["start"] + s["size"]).alias("end"),
             (a["words"] + F.greatest(F.lit(0), s["start"] + s["size"] - F.greatest(a["end"], s["start"]))).alias("words")),
         lambda a: a["words"])
-    return (spans.groupBy("doc_id")
-            .agg(F.max("n_words").alias("n_words"), F.sort_array(F.collect_set("item_id")).alias("items"),
+    return (spans.groupBy(*own)
+            .agg(F.sort_array(F.collect_set("item_id")).alias("items"),
                  F.collect_set(F.when(F.col("found"), F.struct("start", "size"))).alias("spans"))
             .select("doc_id", "n_words", covered.alias("n_hit"), "items"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, row: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` without those that contain a window of a benchmark item.
-
-    The column ``row`` tells rows apart, so it must be unique, without nulls and
-    the same at every read.
-    """
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs``, whatever their ids, without those that contain a window of a benchmark item."""
+    columns = docs.columns
+    docs, row = numbered_rows(docs)
     hits = benchmark_hits(docs.select(F.col(row).alias("doc_id"), "text"), benchmark)
-    return docs.join(hits.where("n_hit > 0").select(F.col("doc_id").alias(row)), row, "left_anti").select(docs.columns)
+    return docs.join(hits.where("n_hit > 0").select(F.col("doc_id").alias(row)), row, "left_anti").select(columns)

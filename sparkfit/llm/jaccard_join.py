@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..session import shared_dir
 from .arrow_text import (NOT_SPACE, Words, from_columns, hash_bitmap, in_bitmap, map_texts, mixed, runs_of_words)
 from .components import connected_components
+from .samples import numbered_rows
 
 SHINGLE_WORDS = 5
 # Similarity in percent from which two documents are linked.
@@ -213,14 +214,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def keep_one_per_component(docs: DataFrame, row: str = "doc_id") -> DataFrame:
+def keep_one_per_component(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of similar ones: that with the smallest ``doc_id``.
 
-    The column ``row`` tells rows apart, so it must be unique, without nulls and
-    the same at every read.  A null ``doc_id`` comes last.
+    Rows are told apart by a number of their own, so ids may be repeated or missing; a
+    null ``doc_id`` comes last.
     """
+    columns = docs.columns
+    docs, row = numbered_rows(docs)
     components = (similar_documents(docs.select(F.col(row).alias("doc_id"), "text"))
                   .select(F.col("doc_id").alias("_row"), "component_id"))
     ids = docs.select(F.col(row).alias("_row"), F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.col(row).alias("row")).alias("id"))
     kept = components.join(ids, "_row").groupBy("component_id").agg(F.min("id")["row"].alias(row)).select(row)
-    return docs.join(kept, row, "left_semi").select(docs.columns)
+    return docs.join(kept, row, "left_semi").select(columns)

@@ -58,7 +58,12 @@ class LanguageModel:
         self.tables = np.array(tables).reshape(len(tables), self.FEATURES.total)
 
     def __call__(self, column: pa.Array) -> dict[str, np.ndarray]:
-        """``lang_pred`` and ``score`` of each text: the winner's weakest decision as a probability."""
+        """``lang_pred`` and ``score`` of each text: the winner's weakest decision as a probability.
+
+        A model that was fitted on no text knows no language: it gives ``und`` and 0.
+        """
+        if not self.languages:
+            return {"lang_pred": np.full(len(column), "und", object), "score": np.zeros(len(column))}
         margins = self.FEATURES.means(column, self.tables)
         sure = 1 / (1 + np.exp(-np.clip(margins, -40, 40)))
         n = len(self.families)

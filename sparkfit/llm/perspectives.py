@@ -19,29 +19,24 @@ def rotate_perspectives(turns: DataFrame, system_role: str = "system") -> DataFr
 
     Returns per dialogue part and ``speaker``: ``conv_id``, ``part``, ``n_turns``,
     ``text`` and ``learn``, the spans (``start``, ``length`` in characters of
-    ``text``) of the speaker's own words with their end mark.  Every part is
-    rendered for all speakers of the dialogue, also for those silent in it, and
-    opens with the system turns of earlier parts, which ``n_turns`` leaves out.
+    ``text``) of the speaker's own words with their end mark.  The texts of a speaker's
+    parts, one after the other, are the whole dialogue, however long it is: every part is
+    rendered for all speakers of the dialogue, also for those silent in it.
     System turns have no side of their own, so a dialogue of system turns only
-    gives no row.  A null text is an empty turn, a null role is the speaker
-    ``unknown``; turns of equal number are ordered by role and text, repeated
+    gives no row, nor does an empty table.  A null text is an empty turn, a null role is the
+    speaker ``unknown``; turns of equal number are ordered by role and text, repeated
     rows stay, and a null turn number comes first.
     """
     said = turns.select(
         "conv_id", F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)).alias("part"),
         F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("t"))
-    system = F.col("t.role") == system_role
     dialogues = said.groupBy("conv_id").agg(
-        F.collect_set("part").alias("parts"), F.collect_set(F.when(~system, F.col("t.role"))).alias("speakers"),
-        F.sort_array(F.collect_list(F.when(system, F.struct("part", "t")))).alias("system"))
-    # What a part needs of its dialogue joins its turns as one more row, so turns are shuffled once and null ids meet too.
-    shared = dialogues.select("conv_id", F.explode("parts").alias("part"), "speakers", "system").select(
-        "conv_id", "part", F.struct("speakers", F.transform(
-            F.filter("system", lambda s: s["part"] < F.col("part")), lambda s: s["t"]).alias("before")).alias("shared"))
+        F.collect_set("part").alias("parts"), F.collect_set(F.when(F.col("t.role") != system_role, F.col("t.role"))).alias("speakers"))
+    # The speakers join a part's turns as one more row, so turns are shuffled once and null ids meet too.
+    shared = dialogues.select("conv_id", F.explode("parts").alias("part"), "speakers")
     parts = (said.unionByName(shared, allowMissingColumns=True).groupBy("conv_id", "part")
-             .agg(F.sort_array(F.collect_list("t")).alias("own"), F.first("shared", ignorenulls=True).alias("shared")))
-    sides = parts.select("conv_id", "part", F.size("own").alias("n_turns"), F.concat("shared.before", "own").alias("turns"),
-                         F.explode("shared.speakers").alias("speaker"))
+             .agg(F.sort_array(F.collect_list("t")).alias("turns"), F.first("speakers", ignorenulls=True).alias("speakers")))
+    sides = parts.select("conv_id", "part", F.size("turns").alias("n_turns"), "turns", F.explode("speakers").alias("speaker"))
 
     def message(t):
         own = t["role"] == F.col("speaker")

@@ -28,6 +28,9 @@ class QualityModel:
         vectors = rng.normal(0, 0.1, (self.FEATURES.total, dims))
         layer = rng.normal(0, 0.3, (dims, 2))
         bias = np.zeros(2)
+        if len(np.unique(labels)) < 2:  # nothing to tell apart: every text gets one half
+            self.table, self.bias = np.zeros(self.FEATURES.total, np.float32), 0.0
+            return
         rows = self.FEATURES.rows(texts)
         weight = len(labels) / (2 * np.maximum(np.bincount(labels, minlength=2), 1))
         for epoch in range(epochs):
@@ -53,6 +56,9 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> QualityModel:
-    """Fit on a bounded sample of ``labels`` (``doc_id``, ``quality`` 0 or 1) and their texts."""
+    """Fit on a bounded sample of ``labels`` (``doc_id``, ``quality`` 0 or 1) and their texts.
+
+    Without labels of both classes, or without documents, the model gives every text 0.5.
+    """
     sample = labelled_texts(docs, labels, "quality", per_class, [0, 1])
     return QualityModel(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.int64))

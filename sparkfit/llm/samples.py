@@ -14,18 +14,34 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: in
     """At most ``per_class`` texts of each label, chosen by a hash of ``doc_id``: ``text``, ``label``.
 
     The chosen ids are few, so they are broadcast and no text is shuffled.
-    Rows without a text, an id or a label, and ids without a document, are left out.
+    Rows without a text, an id or a label, and ids without a document, are left out,
+    so the table can be empty.
     """
-    chosen = None
+    chosen = labels.select("doc_id", F.col(label).alias("label")).where("false")
     for value in classes:
         own = (labels.where((F.col(label) == value) & F.col("doc_id").isNotNull())
                .select("doc_id", F.col(label).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class))
-        chosen = own if chosen is None else chosen.union(own)
+        chosen = chosen.union(own)
     texts = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text")
     found = texts.join(F.broadcast(chosen), "doc_id").toArrow()
     return found.sort_by("doc_id").select(["text", "label"]).combine_chunks()
 
 
+def numbered_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows of ``docs`` with a unique number each, and the column it is in, whose name is free.
+
+    An id can be missing or repeated.  The rows are written to the shared folder, so
+    that every later read finds the same numbers.
+    """
+    from ..session import shared_dir
+
+    name = "row"
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    shared_dir(docs.sparkSession)
+    return docs.withColumn(name, F.monotonically_increasing_id()).checkpoint(), name
+
+
 def remainder(doc_id: str | Column, parts: int) -> Column:
     """A stable number from 0 to ``parts - 1`` for each id, to set rows aside from learning."""
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id) % parts

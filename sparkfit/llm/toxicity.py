@@ -20,6 +20,8 @@ from .samples import labelled_texts
 PER_CLASS = 2_000
 # Score from which a text counts as toxic, in every language.
 THRESHOLD = 0.3
+# Score of every text while there are no examples of both classes to learn from.
+UNKNOWN = 0.1
 
 BITS = 15
 WIDTHS = (1, 2, 3)
@@ -44,6 +46,9 @@ def _features(words: Words) -> np.ndarray:
 
 class ToxicityModel:
     def __init__(self, texts: pa.Array, labels: np.ndarray, dims: int = 8, filters: int = 8, epochs: int = 5):
+        self.untaught = len(np.unique(labels)) < 2
+        if self.untaught:
+            return
         rows, parts = [], [part.column(0) for part in slices(pa.record_batch({"text": texts}), "text")]
         for part in parts:
             words = Words(part, ALPHANUMERIC)
@@ -110,7 +115,7 @@ class ToxicityModel:
         return out
 
     def raw(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Uncalibrated probability and likeliest language (by function words) of each text."""
+        """Uncalibrated probability and likeliest language of each text; without any function word, one past the last."""
         words = Words(column, ALPHANUMERIC)
         features = _features(words)
         vectors = self.vectors[features[:, 0]]
@@ -133,7 +138,8 @@ class ToxicityModel:
             for f in range(filters):
                 hidden[full, k * filters + f] = np.maximum.reduceat(out[f], starts)
         logits = np.maximum(hidden, 0) @ self.layer + self.bias
-        hits = np.zeros((len(column), len(self.languages)))
+        hits = np.zeros((len(column), len(self.languages) + 1))
+        hits[:, -1] = 0.5
         order = np.argsort(self.listed)
         place = np.minimum(np.searchsorted(self.listed[order], words.hashes), len(order) - 1)
         known = np.flatnonzero(self.listed[order][place] == words.hashes)
@@ -142,12 +148,15 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits.astype(float), -30, 30))), hits.argmax(axis=1)
 
     def _calibrate(self, parts: list[pa.Array], labels: np.ndarray, aside: np.ndarray) -> None:
-        """Per language, the exponent that moves its best threshold on the texts set aside to THRESHOLD."""
+        """Per language, the exponent that moves its best threshold on the texts set aside to THRESHOLD.
+
+        Texts of no known language take the threshold of all.  Without texts of both classes aside, scores stay as they are.
+        """
+        self.bend = np.ones(len(self.languages) + 1)
         scores, language = (np.concatenate(x) for x in zip(*map(self.raw, parts)))
-        self.bend = np.ones(len(self.languages))
-        for k in range(len(self.languages)):
+        for k in range(len(self.bend)):
             own = aside & (language == k)
-            if min(np.bincount(labels[own], minlength=2)) < 5:
+            if k == len(self.languages) or min(np.bincount(labels[own], minlength=2)) < 5:
                 own = aside  # too few to tell: the threshold of all languages
             clean, toxic = np.sort(scores[own & (labels == 0)]), np.sort(scores[own & (labels == 1)])
             if not len(clean) or not len(toxic):
@@ -161,11 +170,16 @@ class ToxicityModel:
 
     def __call__(self, column: pa.Array) -> np.ndarray:
         """The calibrated score of each text; one without words gets the network's bias alone."""
+        if self.untaught:
+            return np.full(len(column), UNKNOWN)
         scores, language = self.raw(column)
         return scores ** self.bend[language]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
-    """Fit on a bounded sample of ``labels`` (``doc_id``, ``toxic`` 0 or 1) and their texts."""
+    """Fit on a bounded sample of ``labels`` (``doc_id``, ``toxic`` 0 or 1) and their texts.
+
+    Without labels of both classes, or without documents, no text counts as toxic.
+    """
     sample = labelled_texts(docs, labels, "toxic", per_class, [0, 1])
     return ToxicityModel(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.int64))

@@ -139,22 +139,31 @@ def test_benchmark_hits_match_a_search_for_every_window(spark, docs):
     assert decontamination.drop_contaminated(docs, benchmark.where("false")).count() == len(texts)
 
 
-def test_pipeline_removes_rows_whatever_their_ids(spark, tmp_path, monkeypatch):
+def test_pipeline_removes_rows_whatever_their_ids(spark, tmp_path):
     # made-up documents: copies with one id or none, and an id that a clean and a contaminated text share
     text = lambda name: " ".join(f"{name}{i}" for i in range(30))
     rows = [(1, "a"), (1, "a"), (None, "a"), (None, "b"), (None, "b"), (2, "c"), (2, "leak"), (None, "leaked"), (None, "d"), (4, "e"), (3, "e")]
-    docs = spark.createDataFrame([(i, text(t)) for i, t in rows], "doc_id long, text string").repartition(3)
+    docs = spark.createDataFrame([(i, text(t), 7) for i, t in rows], "doc_id long, text string, row long").repartition(3)
     spark.createDataFrame([(1, text("leak")), (2, text("leaked"))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
-    monkeypatch.setattr(corpus_pipeline.toxicity, "fit_toxicity", lambda docs, labels: lambda texts: np.zeros(len(texts)))
     for name, stage in corpus_pipeline.STAGES[1:4]:
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
-    assert docs.columns == ["doc_id", "text"]
+        assert docs.columns == ["doc_id", "text", "row"]
+    assert {r["row"] for r in docs.collect()} == {7}
     got = collections.Counter((r.doc_id, r.text) for r in docs.collect())
     assert got == collections.Counter((i, text(t)) for i, t in [(1, "a"), (None, "b"), (2, "c"), (None, "d"), (3, "e")])
 
 
+def test_rows_that_share_an_id_are_searched_apart(spark):
+    # made-up texts: one of two rows with the same id, or none, repeats the benchmark
+    leak = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, leak), (1, "clean text"), (None, leak), (None, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, leak)], "item_id long, text string")
+    got = collections.Counter((r.doc_id, r.n_words, r.n_hit) for r in decontamination.benchmark_hits(docs, benchmark).collect())
+    assert got == collections.Counter([(1, 12, 12), (1, 2, 0), (None, 12, 12), (None, 0, 0)])
+
+
 def test_sketches_estimate_overlap_and_merge(spark, docs):
     words = [f"w{i}" for i in range(3_000)]
     pair = spark.createDataFrame([(" ".join(words[:2_000]), " ".join(words[1_000:])), ("", None)], "a string, b string")
@@ -183,20 +192,21 @@ def test_perspectives_mark_what_each_speaker_said(spark):
     assert "user name=bob" in next(r.text for r in rows if r.speaker == "ann")
 
 
-def test_long_dialogues_are_rendered_whole_for_every_speaker(spark):
-    # made-up turns: ann speaks in the first part only, the third has a system turn alone, and one dialogue has no id
-    n = perspectives.PART_TURNS
-    turns = [(c, *t) for c in (1, None) for t in [
-        (0, "system", "Rules."), (1, "ann", "Hi"), (2, "bob", "Yes"), (n, "bob", "Still here"), (2 * n, "system", "Closed.")]]
-    rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
-    got = {(r.conv_id, r.part, r.speaker): r for r in rows}
-    assert len(rows) == len(got) == 12
-    for (_, part, speaker), r in got.items():
-        assert r.n_turns == (3, 1, 1)[part]
-        assert r.text.startswith("<|im_start|>system\nRules.<|im_end|>\n") and r.text.count("Rules.") == 1
-        assert ("Closed." in r.text) == (part == 2)
-        words = {(0, "ann"): ["Hi"], (0, "bob"): ["Yes"], (1, "bob"): ["Still here"]}.get((part, speaker), [])
-        assert [r.text[s.start:s.start + s.length] for s in r.learn] == [w + "<|im_end|>" for w in words]
+@pytest.mark.parametrize("n_turns,first", [(255, 0), (256, 0), (257, 0), (600, 0), (300, 130)])
+def test_parts_of_a_long_dialogue_join_to_the_whole(spark, monkeypatch, n_turns, first):
+    # made-up turns: ann speaks early only, system turns lie in between, and one dialogue has no id
+    who = lambda i: "system" if i % 50 == 0 else "ann" if i < 20 and i % 3 == 0 else "bob"
+    turns = [(c, first + i, who(i), f"{i}") for c in (1, None) for i in range(n_turns)]
+    turns = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    parts = perspectives.rotate_perspectives(turns).orderBy("part").collect()
+    monkeypatch.setattr(perspectives, "PART_TURNS", 10_000)
+    whole = perspectives.rotate_perspectives(turns).collect()
+    assert len(whole) == 4 and (len(parts) > 4) == (first + n_turns > 256)
+    said = lambda rows: [r.text[s.start:s.start + s.length] for r in rows for s in r.learn]
+    for r in whole:
+        own = [p for p in parts if (p.conv_id, p.speaker) == (r.conv_id, r.speaker)]
+        assert "".join(p.text for p in own) == r.text and sum(p.n_turns for p in own) == r.n_turns == n_turns
+        assert said(own) == said([r]) == [f"{i}<|im_end|>" for i in range(n_turns) if who(i) == r.speaker]
 
 
 def test_archives_survive_the_round_trip(spark, tmp_path):
