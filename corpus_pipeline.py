@@ -1,9 +1,8 @@
 """From raw documents to packed training sequences, one stage after the other.
 
 Each stage takes what its predecessor kept and gives the columns of the
-documents table again; the last gives packed pieces of token ids.  Stages that
-remove single rows go by ``row_id``, a number that is written with the rows
-before them, since a ``doc_id`` can be missing or repeated.
+documents table again; the last gives packed pieces of token ids.  Without
+labels to learn from, the classifiers reject nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkfit.llm import decontamination, jaccard_join, packing, quality, toxicity
 from sparkfit.llm.samples import rows_where
@@ -27,20 +25,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents below the toxicity threshold of their language, numbered by ``row_id``."""
+    """Documents below the toxicity threshold of their language."""
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    kept = rows_where(docs, lambda texts: model(texts) < toxicity.THRESHOLD)
-    return kept.withColumn("row_id", F.monotonically_increasing_id())
+    return rows_where(docs, lambda texts: model(texts) < toxicity.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose word shingles overlap by three quarters."""
-    return jaccard_join.keep_one_per_component(docs, "row_id")
+    return jaccard_join.keep_one_per_component(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of ten words, or a whole shorter item, of the benchmark."""
-    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), "row_id").drop("row_id")
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
