@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.sizing import collect_small
-from ..session import shared_dir
+from ..session import shared_dir, shuffle_partitions
 
-# Documents of one set that a single task puts in order, about.
-ROWS_PER_CELL = 200_000
+# Documents of one set that are put in order together, at most about.
+ROWS_PER_CELL = 50_000
 
 
 def target_sizes(sizes: list[int], weights: list[float], total: float, most: float = 2.0) -> list[float]:
@@ -127,7 +127,7 @@ def mix(docs: DataFrame, sources: Column, size: Column, weigh, share: float = 1.
              [(labels[i], sizes[i], targets[i]) for i in own]) for r, own, g in zip(sets, members, given)]
     plan = docs.sparkSession.createDataFrame(
         plan, "names array<string>, whole long, rest long, sources array<struct<name: string, size: long, target: double>>")
-    cells = 1 + sum(r["rows"] for r in sets) // ROWS_PER_CELL
+    cells = max(shuffle_partitions(docs.sparkSession), sum(r["rows"] for r in sets) // ROWS_PER_CELL)
     lot = F.xxhash64(F.lit(seed), "doc_id")
     rows = rows.withColumns({"_lot": lot, "_cell": F.floor(F.shiftrightunsigned(lot, 33) * F.lit(cells) / F.lit(1 << 31))})
     ahead = Window.partitionBy("names").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
