@@ -35,6 +35,8 @@ from .sizing import collect_small
 METRICS = ("euclidean", "manhattan", "minkowski", "cosine")
 QUERY_BLOCK_ROWS = 2048
 TRAIN_BLOCK_ROWS = 8192
+# Training rows per cell.  Below this, comparing all rows costs less than searching cells twice.
+CELL_ROWS = 65_536
 # Most cells of one key are 2 ** MAX_DEPTH; beyond that cells grow and are searched in blocks.
 MAX_DEPTH = 12
 # Training rows per cell that the cuts are fitted on.
@@ -199,14 +201,15 @@ def _search_cells(queries: DataFrame, train: DataFrame, carry: list[str], k: int
 
 def knn_join(queries: DataFrame, train: DataFrame, keys: list[str], k: int = 5, metric: str = "euclidean",
              p: float = 2.0, carry: list[str] | None = None, query_block_rows: int = QUERY_BLOCK_ROWS,
-             train_block_rows: int = TRAIN_BLOCK_ROWS) -> DataFrame:
+             train_block_rows: int = TRAIN_BLOCK_ROWS, cell_rows: int = CELL_ROWS) -> DataFrame:
     """The k nearest training rows of every query row with the same ``keys``.
 
     ``queries``: keys, ``query_id``, ``features``.  ``train``: keys,
     ``train_id``, ``features`` and the ``carry`` columns, which are copied
     onto each neighbour row.  Returns keys, ``query_id``, ``rank`` (from 1),
     ``neighbor_id``, ``distance`` and the carried columns; a query gets
-    ``min(k, n)`` neighbours.
+    ``min(k, n)`` neighbours.  Both sides are written once to the shared folder,
+    since several steps read them.
     """
     if metric not in METRICS:
         raise ValueError(f"unknown distance {metric!r}")
@@ -215,16 +218,22 @@ def knn_join(queries: DataFrame, train: DataFrame, keys: list[str], k: int = 5,
     carry = carry or []
     spark = queries.sparkSession
     ship_package(spark)
+    shared_dir(spark)
+    train = train.select(*keys, "train_id", "features", *carry).checkpoint()
     counts = collect_small(train.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
     key_types = ", ".join(f"{c} {train.schema[c].dataType.simpleString()}" for c in keys)
     numbers = F.broadcast(spark.createDataFrame([(*(r[c] for c in keys), g) for g, r in enumerate(counts)],
                                                 f"{key_types}, _g int"))
     rows = {g: r["n"] for g, r in enumerate(counts)}
-    depths = {g: min(MAX_DEPTH, (-(-n // train_block_rows) - 1).bit_length()) for g, n in rows.items()}
+    depths = {g: min(MAX_DEPTH, (-(-n // cell_rows) - 1).bit_length()) for g, n in rows.items()}
     q = queries.join(numbers, keys).select("_g", "query_id", "features")
     t = train.join(numbers, keys).select("_g", "train_id", "features", *carry)
     cells = _fitted_cells(t, depths, rows, metric) if any(depths.values()) else {}
-    q, t = _with_cell(q, cells, metric), _with_cell(t, cells, metric)
+    if cells:
+        t = _with_cell(t, cells, metric).checkpoint()
+    else:
+        t = _with_cell(t, cells, metric)
+    q = _with_cell(q, cells, metric).checkpoint()
 
     def best(candidates: DataFrame) -> DataFrame:
         w = Window.partitionBy("_g", "query_id").orderBy("distance", "neighbor_id")
@@ -233,7 +242,6 @@ def knn_join(queries: DataFrame, train: DataFrame, keys: list[str], k: int = 5,
     search = lambda side: _search_cells(side, t, carry, k, metric, p, query_block_rows, train_block_rows)
     nearest = best(search(q))
     if cells:
-        shared_dir(spark)
         nearest = nearest.checkpoint()
         # A query that found fewer than k rows in its own cell has to look everywhere.
         radius = nearest.where(F.col("rank") == k).select("_g", "query_id", F.col("distance").alias("_radius"))

@@ -140,7 +140,11 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_report(scored: DataFrame, classes: DataFrame, group: list[str]) -> DataFrame:
-    pairs = scored.groupBy(*group, "label", "predicted").agg(F.count(F.lit(1)).alias("_c"))
+    return macro_report(scored.groupBy(*group, "label", "predicted").agg(F.count(F.lit(1)).alias("_c")), classes, group)
+
+
+def macro_report(pairs: DataFrame, classes: DataFrame, group: list[str]) -> DataFrame:
+    """The report per group from counts ``_c`` of each (``label``, ``predicted``), over the given ``classes`` (``cls``)."""
     right = F.col("label") == F.col("predicted")
     contrib = pairs.select(*group, F.explode(F.when(right, F.array(
         F.struct(F.col("label").alias("cls"), F.col("_c").alias("tp"), F.lit(0).cast("long").alias("fp"),
@@ -158,7 +162,7 @@ def confusion_report(scored: DataFrame, classes: DataFrame, group: list[str]) ->
     r = F.col("tp") / (F.col("tp") + F.col("fn") + eps)
     per_class = per_class.withColumn("P", p).withColumn("R", r).withColumn(
         "F", 2 * F.col("P") * F.col("R") / (F.col("P") + F.col("R") + eps))
-    tested = scored.select(*group).distinct()
+    tested = pairs.select(*group).distinct()
     return (per_class.join(tested, group).groupBy(*group)
             .agg((F.sum("tp") / (F.sum("tp") + F.sum("fp") + F.sum("fn"))).alias("accuracy"),
                  F.avg("P").alias("precision"), F.avg("R").alias("recall"), F.avg("F").alias("f1")))

@@ -13,7 +13,7 @@ from ..operators import features, knn
 from ..operators.sizing import small_table
 from ..operators.splits import fold_of, train_test_parts
 from ..operators.ranking import with_positions
-from ..session import table_dir
+from ..session import shared_dir, table_dir
 from ..sources.store import write_table
 from . import inputs
 from .grid import configs as grid_configs
@@ -23,7 +23,8 @@ G = ["dataset"]
 
 def scaled_sides(spark: SparkSession, data_dir: str):
     """Scaled training rows (train_id, label), scaled query rows (query_id) and the scaler."""
-    rows = inputs.clean_labelled(spark, data_dir)
+    shared_dir(spark)
+    rows = inputs.clean_labelled(spark, data_dir).checkpoint()  # cleaned once, for the scaler and for the join
     scaler = features.fit_scaler(rows, G)
     train = (features.apply_scaler(rows, scaler, G)
              .select("dataset", F.col("row_id").alias("train_id"), "features", "label"))

@@ -50,7 +50,7 @@ def test_blocked_plan_equals_single_block_and_brute_force(spark, metric):
     train, queries, t, q = _sides(spark)
     one = knn.knn_join(queries, train, ["dataset"], k=7, metric=metric, carry=["label"]).toPandas()
     many = knn.knn_join(queries, train, ["dataset"], k=7, metric=metric, carry=["label"],
-                        query_block_rows=7, train_block_rows=23).toPandas()
+                        query_block_rows=7, train_block_rows=23, cell_rows=23).toPandas()
     key = ["query_id", "rank"]
     one, many = one.sort_values(key).reset_index(drop=True), many.sort_values(key).reset_index(drop=True)
     assert one[["query_id", "rank", "neighbor_id"]].equals(many[["query_id", "rank", "neighbor_id"]])
@@ -66,7 +66,7 @@ def test_many_equal_rows_are_searched_in_blocks(spark):
     train = spark.createDataFrame([("g", i, [1.0, 1.0], 0) for i in range(200)] + [("g", 500 + i, [float(i), 0.0], 1) for i in range(5)],
                                   "dataset string, train_id long, features array<double>, label int")
     query = spark.createDataFrame([("g", 1, [1.0, 1.0]), ("g", 2, [9.0, 0.0])], "dataset string, query_id long, features array<double>")
-    found = knn.knn_join(query, train, ["dataset"], k=3, train_block_rows=20).orderBy("query_id", "rank").collect()
+    found = knn.knn_join(query, train, ["dataset"], k=3, train_block_rows=20, cell_rows=20).orderBy("query_id", "rank").collect()
     assert [r["neighbor_id"] for r in found] == [0, 1, 2, 504, 503, 502]
 
 
