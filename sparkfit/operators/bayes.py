@@ -71,18 +71,22 @@ def fit_bernoulli(train: DataFrame, group: list[str], alpha: float = 1.0) -> Dat
             .select(*group, "label", F.col("feature_idx").cast("int"), p.alias("p"), "prior"))
 
 
-def gaussian_model_rows(model: DataFrame, group: list[str]) -> DataFrame:
+def gaussian_model_table(model: DataFrame, group: list[str]) -> DataFrame:
     """One row per group: sorted ``classes``, ``log_priors``, per-class ``means``, ``variances``."""
     per_class = (model.groupBy(*group, "label")
                  .agg(F.first("prior").alias("prior"),
                       F.sort_array(F.collect_list(F.struct("feature_idx", "mean", "variance"))).alias("_f")))
-    wide = (per_class.groupBy(*group)
+    return (per_class.groupBy(*group)
             .agg(F.sort_array(F.collect_list(F.struct("label", "prior", "_f"))).alias("_c"))
             .select(*group, F.col("_c.label").alias("classes"),
                     F.transform(F.col("_c.prior"), lambda p: F.log(p)).alias("log_priors"),
                     F.transform(F.col("_c._f"), lambda f: f["mean"]).alias("means"),
                     F.transform(F.col("_c._f"), lambda f: f["variance"]).alias("variances")))
-    return small_table(wide)
+
+
+def gaussian_model_rows(model: DataFrame, group: list[str]) -> DataFrame:
+    """``gaussian_model_table`` for few groups, as a model-sized table for broadcast joins."""
+    return small_table(gaussian_model_table(model, group))
 
 
 def gaussian_scores(x: Column, log_priors: Column, means: Column, variances: Column) -> Column:

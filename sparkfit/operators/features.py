@@ -16,16 +16,23 @@ from ..functions.arrays import safe_std, scale_array
 from .sizing import small_table
 
 
-def fit_scaler(rows: DataFrame, group: list[str], features: str = "features") -> DataFrame:
-    """Per group: ``means`` and ``stds`` arrays (population deviation, < 1e-10 -> 1)."""
+def scaler_table(rows: DataFrame, group: list[str], features: str = "features") -> DataFrame:
+    """Per group: ``means`` and ``stds`` arrays (population deviation, < 1e-10 -> 1).
+
+    For groups whose number grows with the data; ``fit_scaler`` is for few of them.
+    """
     per_position = (rows.select(*group, F.posexplode(features).alias("_j", "_x"))
                     .groupBy(*group, "_j")
                     .agg(F.avg("_x").alias("_m"), F.stddev_pop("_x").alias("_s")))
-    fitted = (per_position.groupBy(*group)
-              .agg(F.sort_array(F.collect_list(F.struct("_j", "_m", "_s"))).alias("_st"))
-              .select(*group, F.col("_st._m").alias("means"),
-                      F.transform(F.col("_st._s"), lambda s: safe_std(s)).alias("stds")))
-    return small_table(fitted)
+    return (per_position.groupBy(*group)
+            .agg(F.sort_array(F.collect_list(F.struct("_j", "_m", "_s"))).alias("_st"))
+            .select(*group, F.col("_st._m").alias("means"),
+                    F.transform(F.col("_st._s"), lambda s: safe_std(s)).alias("stds")))
+
+
+def fit_scaler(rows: DataFrame, group: list[str], features: str = "features") -> DataFrame:
+    """``scaler_table`` as a model-sized table for broadcast joins."""
+    return small_table(scaler_table(rows, group, features))
 
 
 def apply_scaler(rows: DataFrame, scaler: DataFrame, group: list[str],

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from .ranking import with_positions
 
 
-def train_test_parts(rows: DataFrame, group: list[str], order: str = "row_id",
+def train_test_parts(rows: DataFrame, group: list[str], order: str | list[str] = "row_id",
                      train_fraction: float = 0.8, materialize: bool = True) -> DataFrame:
     """Adds ``pos``, ``n`` and ``part``: the first ``floor(f n)`` rows train, the rest test."""
-    ranked = with_positions(rows, group, [order], materialize=materialize)
+    ranked = with_positions(rows, group, [order] if isinstance(order, str) else order, materialize=materialize)
     cut = F.floor(F.col("n") * F.lit(train_fraction))
     return ranked.withColumn("part", F.when(F.col("pos") < cut, "train").otherwise("test"))
 

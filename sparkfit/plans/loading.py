@@ -10,14 +10,16 @@ from ..sources.store import write_table
 from ..sources.tables import read_table
 
 
-def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_lines.parse_lines(csv_lines.once_per_line(read_table(spark, data_dir, "csv_lines")))
+def parsed_lines(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
+    """The parsed lines of all model loaders, or of the files of one ``kind``."""
+    lines = read_table(spark, data_dir, "csv_lines")
+    return csv_lines.parse_lines(csv_lines.lines_of_kind(lines, kind) if kind else csv_lines.once_per_line(lines))
 
 
 def _load(spark, data_dir, kind, select):
     """Write the kind's parsed rows and its rejected lines; return the parsed table."""
     shared_dir(spark)
-    parsed = parsed_lines(spark, data_dir).where(f"kind = '{kind}'").checkpoint()
+    parsed = parsed_lines(spark, data_dir, kind).checkpoint()
     write_table(csv_lines.quarantine_rows(parsed), f"{table_dir(spark, data_dir, 'csv_quarantine')}/kind={kind}")
     return write_table(select(parsed), table_dir(spark, data_dir, f"csv_{kind}_rows"))
 
@@ -39,7 +41,7 @@ def load_vector_target_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_pairs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = csv_lines.once_per_line(read_table(spark, data_dir, "csv_lines"))
+    lines = csv_lines.lines_of_kind(read_table(spark, data_dir, "csv_lines"), csv_lines.PAIRS)
     return write_table(csv_lines.pairs_rows(lines), table_dir(spark, data_dir, "csv_pairs_rows"))
 
 

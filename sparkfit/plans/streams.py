@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import table_dir
 from ..sources.tables import read_table
-from ..streaming import class_counts, csv_ingest, scoring
+from ..streaming import class_counts, csv_ingest, model_updates, scoring
 from ..streaming.common import parquet_stream, run_until_caught_up
 from . import regression
 
@@ -29,6 +29,14 @@ def stream_daily_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_counts.read_counts(spark, f"{base}/table")
 
 
+def stream_naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring each data set's naive Bayes model up to date with the labelled rows that have arrived."""
+    base = table_dir(spark, data_dir, "stream_naive_bayes_model")
+    q = model_updates.start(_stream(spark, data_dir, "feature_rows"), read_table(spark, data_dir, "dataset_specs"), f"{base}/table", f"{base}/_checkpoint")
+    run_until_caught_up(q)
+    return model_updates.read_model(spark, f"{base}/table")
+
+
 def stream_ingest_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     base = table_dir(spark, data_dir, "stream_ingest_csv_lines")
     q = csv_ingest.start(_stream(spark, data_dir, "csv_lines"), f"{base}/typed", f"{base}/quarantine",

@@ -70,6 +70,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                     F.when(ok & (F.col("kind") == "classification"), label).alias("label")))
 
 
+def lines_of_kind(lines: DataFrame, kind: str) -> DataFrame:
+    """Each line of the files of one kind once; other files drop out before repeats are looked for."""
+    return once_per_line(lines.where(file_kind(F.col("file_name")) == kind))
+
+
 def once_per_line(lines: DataFrame) -> DataFrame:
     """Each ``line_id`` once (re-delivered lines are identical copies)."""
     return lines.dropDuplicates(["line_id"])
@@ -117,7 +122,6 @@ def pairs_rows(lines: DataFrame) -> DataFrame:
     fields = F.split(F.col("line"), ",", -1)
     x = prefix_value(number_prefix(trimmed(F.element_at(fields, 1))))
     y = prefix_value(number_prefix(trimmed(F.element_at(fields, 2))))
-    return (lines.where(file_kind(F.col("file_name")) == PAIRS)
-            .where(F.size(fields) >= 2)
+    return (lines.where((file_kind(F.col("file_name")) == PAIRS) & (F.size(fields) >= 2))
             .select("line_id", "file_name", "line_no", x.alias("x"), y.alias("y"))
             .where(F.col("x").isNotNull() & F.col("y").isNotNull()))

@@ -20,13 +20,13 @@ version changes nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.curate import latest_versions
 from ..session import shared_dir
 from ..sources.store import VersionedTable
+from .common import counted_versions
 
 COUNTS_SCHEMA = "dataset string, day date, label int, rows long"
 KEY = ["dataset", "day", "label"]
@@ -74,14 +74,6 @@ def fold_changes(counts: DataFrame | None, changes: DataFrame) -> DataFrame:
     return merged.where(F.col("rows") > 0)
 
 
-def _counted(spark: SparkSession, log_path: str, before_batch: int) -> DataFrame | None:
-    try:
-        log = spark.read.parquet(log_path)
-    except AnalysisException:
-        return None
-    return log.where(F.col("batch") < before_batch).drop("batch")
-
-
 def start(rows: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
     """Start the counting stream; counts live in a versioned table at ``table_path``."""
     spark = rows.sparkSession
@@ -92,7 +84,7 @@ def start(rows: DataFrame, table_path: str, checkpoint: str, available_now: bool
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if table.has_tag(batch_id):
             return
-        counted = _counted(spark, log_path, batch_id)
+        counted = counted_versions(spark, log_path, batch_id)
         accepted, changes = count_changes(batch, counted)
         changes = changes.checkpoint()
         accepted.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")

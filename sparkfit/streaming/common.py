@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -17,6 +19,15 @@ def parquet_stream(spark: SparkSession, folder: str, schema: StructType, file_gl
     return reader.parquet(folder)
 
 
+def counted_versions(spark: SparkSession, log_path: str, before_batch: int) -> DataFrame | None:
+    """The row versions that batches before ``before_batch`` logged; None while there are none."""
+    try:
+        log = spark.read.parquet(log_path)
+    except AnalysisException:
+        return None
+    return log.where(F.col("batch") < before_batch).drop("batch")
+
+
 def run_until_caught_up(query) -> None:
     """Wait for a query started with ``availableNow`` and surface its failure."""
     query.awaitTermination()

@@ -132,3 +132,51 @@ def test_an_earlier_result_stays_readable_after_a_later_write(spark, tmp_path):
     first = write_table(spark.range(3), str(tmp_path / "t"))
     second = write_table(spark.range(5), str(tmp_path / "t"))
     assert (first.count(), second.count()) == (3, 5)
+
+
+@pytest.mark.parametrize("sf,files,backwards", [("sf0.001", 1, False), ("odd", 3, True)])
+def test_streamed_model_equals_a_fit_of_the_final_rows(spark, tmp_path, sf, files, backwards):
+    from sparkfit.operators import bayes, features
+    from sparkfit.plans import inputs
+    from sparkfit.streaming import model_updates
+
+    src = tmp_path / "in"
+    src.mkdir()
+    path = os.path.join(data_dir(sf), "feature_rows.parquet")
+    table, schema = pq.read_table(path), spark.read.parquet(path).schema
+    specs = spark.read.parquet(os.path.join(data_dir(sf), "dataset_specs.parquet"))
+    half = table.num_rows // 2
+    parts = [table.slice(0, half), table.slice(half)][::-1 if backwards else 1]
+    out, ck = str(tmp_path / "model"), str(tmp_path / "ck")
+    for name, part in zip("xy", parts):
+        _deliver(part, str(src), name, files)
+        stream = parquet_stream(spark, str(src), schema, files_per_trigger=1)
+        run_until_caught_up(model_updates.start(stream, specs, out, ck))  # a restart for the second half
+    got = model_updates.read_model(spark, out).drop("n").toPandas()
+    clean = inputs.clean_labelled(spark, data_dir(sf))
+    scaled = features.apply_scaler(clean, features.fit_scaler(clean, ["dataset"]), ["dataset"])
+    assert_matches(bayes.fit_gaussian(scaled, ["dataset"]), got, ["dataset", "label", "feature_idx"])
+
+
+def test_replaced_rows_leave_no_trace_in_the_model(spark, tmp_path):
+    # made-up rows: a huge value that is corrected, a row whose correction is invalid, late and repeated ones, and a class that ends
+    import datetime as dt
+
+    from sparkfit.streaming import model_updates
+
+    at = lambda day: dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
+    batches = [
+        [(1, "a", [1e13 + 0.5], 0, at(2)), (2, "a", [0.1], 0, at(1)), (3, "a", [0.3], 0, at(1)), (4, "a", [5.0], 1, at(1)), (5, "b", [1.0], 1, at(1))],
+        [(1, "a", [0.2], 0, at(3)), (4, "a", [5.0], None, at(2)), (2, "a", [9.9], 0, at(1)), (5, "b", [float("nan")], 1, at(5))],
+        [(1, "a", [7.0], 0, at(1)), (1, "a", [0.2], 0, at(3)), (3, "a", [0.3], 0, at(1))],
+    ]
+    schema = "row_id long, dataset string, features array<double>, label int, recorded_at timestamp"
+    specs = spark.createDataFrame([("a", 1), ("b", 1)], "dataset string, n_features int")
+    out, ck, src = (str(tmp_path / name) for name in ("model", "ck", "in"))
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        stream = parquet_stream(spark, src, spark.read.parquet(src).schema)
+        run_until_caught_up(model_updates.start(stream, specs, out, ck))
+    (row,) = model_updates.read_model(spark, out).collect()
+    assert (row.dataset, row.label, row.feature_idx, row.n, row.prior) == ("a", 0, 0, 3, 1.0)
+    assert abs(row["mean"]) < 1e-15 and abs(row.variance - 1) < 1e-15
