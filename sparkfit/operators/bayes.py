@@ -254,22 +254,13 @@ def cv_accuracy(rows: DataFrame, group: list[str], fold_col: str, models: dict)
         table = shipped.value
         for pdf in batches:
             out = []
-            keys = list(zip(*[pdf[g] for g in group]))
-            folds = pdf[fold_col].to_numpy()
-            labels = pdf["label"].to_numpy()
-            feats = pdf["features"]
-            combos = {}
-            for i, (k, f) in enumerate(zip(keys, folds)):
-                combos.setdefault((k, int(f)), []).append(i)
-            for (k, f), idx in combos.items():
-                x = np.vstack([np.asarray(feats.iloc[i], float) for i in idx])
-                y = labels[idx]
+            features, labels = pdf["features"].to_numpy(), pdf["label"].to_numpy()
+            for (*k, f), at in pdf.groupby([*group, fold_col]).indices.items():
+                x, y = np.stack(features[at]), labels[at]
                 for c in configs:
-                    model = table.get((k, f, c))
-                    if model is None:
-                        continue
-                    right = int((numpy_predict(model, x) == y).sum())
-                    out.append((*k, c, f, right, len(idx)))
+                    model = table.get((tuple(k), int(f), c))
+                    if model is not None:
+                        out.append((*k, c, int(f), int((numpy_predict(model, x) == y).sum()), len(at)))
             cols = [*group, "config", "fold", "right", "total"]
             yield pd.DataFrame(out, columns=cols) if out else pd.DataFrame({c: [] for c in cols})
 

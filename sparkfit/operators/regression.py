@@ -69,6 +69,19 @@ def _moment_columns(z: Column, t: Column, degree: int, tag: str) -> list[Column]
     return cols
 
 
+def training_moments(points: DataFrame, group: list[str], degree: int, raw: bool = True) -> list:
+    """Per group, what least-squares fits up to ``degree`` need: moments of standardised and, with ``raw``, of plain points."""
+    scaler = fit_scalar_scaler(points, group, ["x", "y"])
+    joined = points.join(scaler, group)
+    z = (F.col("x") - F.col("x_mean")) / F.col("x_std")
+    t = (F.col("y") - F.col("y_mean")) / F.col("y_std")
+    aggs = [F.count(F.lit(1)).alias("n")] + _moment_columns(z, t, degree, "s")
+    if raw:
+        aggs += _moment_columns(F.col("x"), F.col("y"), degree, "r")
+    aggs += [F.first(c).alias(c) for c in ("x_mean", "x_std", "y_mean", "y_std")]
+    return collect_small(joined.groupBy(*group).agg(*aggs))
+
+
 def fit_least_squares(points: DataFrame, group: list[str], degree: int,
                       problems: list[tuple[optim.Config, bool]]) -> list[dict]:
     """Fit ``sum_j theta_j z^j`` for every group and every (config, scaling) problem.
@@ -78,16 +91,11 @@ def fit_least_squares(points: DataFrame, group: list[str], degree: int,
     -> 1); without it they are x and y.  Returns one dict per (group,
     problem) with the coefficients, scaler, epochs, final loss and history.
     """
-    scaler = fit_scalar_scaler(points, group, ["x", "y"])
-    joined = points.join(scaler, group)
-    z = (F.col("x") - F.col("x_mean")) / F.col("x_std")
-    t = (F.col("y") - F.col("y_mean")) / F.col("y_std")
-    aggs = [F.count(F.lit(1)).alias("n")] + _moment_columns(z, t, degree, "s")
-    if any(not scaled for _, scaled in problems):
-        aggs += _moment_columns(F.col("x"), F.col("y"), degree, "r")
-    aggs += [F.first("x_mean").alias("x_mean"), F.first("x_std").alias("x_std"),
-             F.first("y_mean").alias("y_mean"), F.first("y_std").alias("y_std")]
-    stats = collect_small(joined.groupBy(*group).agg(*aggs))
+    return fit_moments(training_moments(points, group, degree, any(not scaled for _, scaled in problems)), group, degree, problems)
+
+
+def fit_moments(stats: list, group: list[str], degree: int, problems: list[tuple[optim.Config, bool]]) -> list[dict]:
+    """``fit_least_squares`` from the result of ``training_moments``, whose degree may be higher."""
     keys, configs, A, c, q = [], [], [], [], []
     d1 = degree + 1
     for row in stats:
@@ -119,27 +127,40 @@ def fit_least_squares(points: DataFrame, group: list[str], degree: int,
     return out
 
 
-def test_moments(train: DataFrame, test: DataFrame, group: list[str], degree: int) -> dict:
-    """Per group: moments of held-out points, scaled with the training scaler and raw."""
-    scaler = fit_scalar_scaler(train, group, ["x", "y"])
-    z = (F.col("x") - F.col("x_mean")) / F.col("x_std")
-    t = (F.col("y") - F.col("y_mean")) / F.col("y_std")
-    aggs = (_moment_columns(z, t, degree, "s") + _moment_columns(F.col("x"), F.col("y"), degree, "r")
-            + [F.first("y_std").alias("y_std")])
-    rows = collect_small(test.join(scaler, group).groupBy(*group).agg(*aggs))
-    return {r[group[0]] if len(group) == 1 else tuple(r[g] for g in group): r.asDict() for r in rows}
-
-
-def moment_mse(moments: dict, coefficients: list[float], scaled: bool) -> float:
-    """Mean squared error in target units of a polynomial on the points behind ``moments``."""
-    tag = "s" if scaled else "r"
-    d1 = len(coefficients)
-    A = np.array([[moments[f"{tag}m{i + j}"] for j in range(d1)] for i in range(d1)])
-    c = np.array([moments[f"{tag}c{k}"] for k in range(d1)])
-    th = np.array(coefficients)
-    with np.errstate(all="ignore"):
-        mse = max(float(th @ A @ th - 2 * th @ c + moments[f"{tag}q"]), 0.0)
-    return mse * (moments["y_std"] ** 2 if scaled else 1.0)
+def fit_errors(points: DataFrame, key: str, fits: list[dict]) -> dict[int, float]:
+    """Mean squared error, in target units, of each of ``fits`` on the ``points`` of its ``key``.
+
+    All fits of a batch of points are evaluated together, so no row is copied.  Returned by
+    position in ``fits``; one without points, or whose predictions overflow, is missing.
+    """
+    by_key: dict = {}
+    for i, f in enumerate(fits):
+        by_key.setdefault(f[key], []).append((i, f))
+    plans = {}
+    for k, own in by_key.items():
+        wide = max(len(f["coefficients"]) for _, f in own)
+        theta = np.array([np.pad(f["coefficients"], (0, wide - len(f["coefficients"]))) for _, f in own])
+        plans[k] = ([i for i, _ in own], theta, *(np.array([f[c] for _, f in own])[:, None] for c in ("x_mean", "x_std", "y_mean", "y_std")))
+
+    def squares(frames):
+        sums = np.zeros((len(fits), 2))
+        for pdf in frames:
+            for k, at in pdf.groupby(key).indices.items():
+                if k not in plans:
+                    continue
+                ids, theta, x_mean, x_std, y_mean, y_std = plans[k]
+                x, y = (pdf[c].to_numpy(float)[at] for c in ("x", "y"))
+                z, value = (x - x_mean) / x_std, 0.0
+                with np.errstate(all="ignore"):
+                    for j in range(theta.shape[1] - 1, -1, -1):
+                        value = value * z + theta[:, j:j + 1]
+                    sums[ids] += np.stack((((value * y_std + y_mean - y) ** 2).sum(1), np.full(len(ids), len(y))), axis=1)
+        yield pd.DataFrame({"fit": np.arange(len(fits)), "total": sums[:, 0], "n": sums[:, 1]})
+
+    ship_package(points.sparkSession)
+    sums = points.select(key, "x", "y").mapInPandas(squares, "fit int, total double, n double")
+    rows = sums.groupBy("fit").agg(F.sum("total").alias("total"), F.sum("n").alias("n")).collect()  # a row per fit
+    return {r["fit"]: r["total"] / r["n"] for r in rows if r["n"] and np.isfinite(r["total"])}
 
 
 # ------------------------------------------------------------------ logistic

@@ -108,25 +108,25 @@ def polynomial_features(spark: SparkSession, data_dir: str, degree: int = 2) ->
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = inputs.clean_labelled(spark, data_dir)
-    return splits.train_test_parts(rows, ["dataset"]).select("row_id", "dataset", "pos", "part")
+    return splits.train_test_parts(rows.select("row_id", "dataset"), ["dataset"]).select("row_id", "dataset", "pos", "part")
 
 
 def validation_split(spark: SparkSession, data_dir: str, fraction: float = 0.2) -> DataFrame:
     rows = inputs.clean_multi(spark, data_dir)
-    return (splits.validation_parts(rows, ["dataset"], fraction=fraction)
+    return (splits.validation_parts(rows.select("row_id", "dataset"), ["dataset"], fraction=fraction)
             .select("row_id", "dataset", "pos", "part"))
 
 
 def kfold_assign(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     rows = inputs.clean_labelled(spark, data_dir)
-    return splits.kfold_parts(rows, ["dataset"], k=k).select("row_id", "dataset", "pos", "fold")
+    return splits.kfold_parts(rows.select("row_id", "dataset"), ["dataset"], k=k).select("row_id", "dataset", "pos", "fold")
 
 
 def shuffle_batches(spark: SparkSession, data_dir: str, epochs: int = 3, batch_size: int = 32,
                     seed: int = 0) -> DataFrame:
     """Mini-batch of every training row of each multi-output data set, per epoch."""
     rows = inputs.clean_multi(spark, data_dir)
-    train = (splits.validation_parts(rows, ["dataset"]).where(F.col("part") == "train")
+    train = (splits.validation_parts(rows.select("row_id", "dataset"), ["dataset"]).where(F.col("part") == "train")
              .select("row_id", "dataset"))
     return (splits.shuffled_batches(train, ["dataset"], epochs=epochs, batch_size=batch_size, seed=seed)
             .select("dataset", "epoch", "row_id", "batch"))

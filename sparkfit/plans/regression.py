@@ -42,10 +42,15 @@ def _model_frame(spark, fits, degree):
     return spark.createDataFrame(rows, MODEL_SCHEMA)
 
 
+def _stored_fits(spark, data_dir, degree, config, name):
+    """Fit every xy data set, store the models, and return them with the points they were split from."""
+    fits, points = _fit_polynomial(spark, data_dir, degree, config)
+    return write_table(_model_frame(spark, fits, degree), table_dir(spark, data_dir, name)), points
+
+
 def linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the default linear model of every xy data set and store it as a model table."""
-    fits, _ = _fit_polynomial(spark, data_dir, 1, LINEAR_DEFAULTS)
-    return write_table(_model_frame(spark, fits, 1), table_dir(spark, data_dir, "linear_models"))
+    return _stored_fits(spark, data_dir, 1, LINEAR_DEFAULTS, "linear_models")[0]
 
 
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,17 +69,15 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions in target units for the test points of every xy data set."""
-    models = small_table(linear_models(spark, data_dir))
-    test = split_points(spark, data_dir).where(F.col("part") == "test")
+    models, points = _stored_fits(spark, data_dir, 1, LINEAR_DEFAULTS, "linear_models")
+    models, test = small_table(models), points.where(F.col("part") == "test")
     pred = regression.linear_prediction(F.col("x"), F.col("coefficients")[1], F.col("coefficients")[0],
                                         F.col("x_mean"), F.col("x_std"), F.col("y_mean"), F.col("y_std"))
     return test.join(models, "dataset").select("point_id", "dataset", "y", pred.alias("prediction"))
 
 
 def polynomial_models(spark: SparkSession, data_dir: str, degree: int = 2) -> DataFrame:
-    fits, _ = _fit_polynomial(spark, data_dir, degree, POLYNOMIAL_DEFAULTS)
-    return write_table(_model_frame(spark, fits, degree),
-                       table_dir(spark, data_dir, f"polynomial_models_d{degree}"))
+    return _stored_fits(spark, data_dir, degree, POLYNOMIAL_DEFAULTS, f"polynomial_models_d{degree}")[0]
 
 
 def polynomial_fit(spark: SparkSession, data_dir: str, degree: int = 2) -> DataFrame:
@@ -83,8 +86,8 @@ def polynomial_fit(spark: SparkSession, data_dir: str, degree: int = 2) -> DataF
 
 
 def polynomial_predict(spark: SparkSession, data_dir: str, degree: int = 2) -> DataFrame:
-    models = small_table(polynomial_models(spark, data_dir, degree))
-    test = split_points(spark, data_dir).where(F.col("part") == "test")
+    models, points = _stored_fits(spark, data_dir, degree, POLYNOMIAL_DEFAULTS, f"polynomial_models_d{degree}")
+    models, test = small_table(models), points.where(F.col("part") == "test")
     pred = regression.polynomial_prediction(F.col("x"), F.col("coefficients"), F.col("x_mean"),
                                             F.col("x_std"), F.col("y_mean"), F.col("y_std"))
     return test.join(models, "dataset").select("point_id", "dataset", "y", pred.alias("prediction"))
@@ -100,14 +103,14 @@ def polynomial_importance(spark: SparkSession, data_dir: str, degree: int = 2) -
 
 def degree_sweep(spark: SparkSession, data_dir: str, degrees: tuple[int, ...] = (1, 2, 3, 4, 5)) -> DataFrame:
     """Held-out error and fit measures of the default polynomial fit at each degree."""
-    # Every degree's fit and the final scoring read the split points: write them once to the
-    # shared folder rather than keep them cached after the result is handed back.
+    # The moments of the highest degree hold those of all others.  Fit and final scoring read the split
+    # points: write them once to the shared folder rather than keep them cached after the result is handed back.
     shared_dir(spark)
     points = split_points(spark, data_dir).checkpoint()
-    train = points.where(F.col("part") == "train")
+    stats = regression.training_moments(points.where(F.col("part") == "train"), ["dataset"], max(degrees), raw=False)
     rows = []
     for d in degrees:
-        for f in regression.fit_least_squares(train, ["dataset"], d, [(POLYNOMIAL_DEFAULTS, True)]):
+        for f in regression.fit_moments(stats, ["dataset"], d, [(POLYNOMIAL_DEFAULTS, True)]):
             rows.append((f["dataset"], d, f["coefficients"], f["x_mean"], f["x_std"], f["y_mean"], f["y_std"]))
     models = spark.createDataFrame(rows, "dataset string, degree int, coefficients array<double>,"
                                          " x_mean double, x_std double, y_mean double, y_std double")
@@ -214,28 +217,28 @@ def _grid_config(g: dict, patience: int) -> optim.Config:
 def regression_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every linear, polynomial and logistic configuration of the parameter grid, per data set.
 
-    Least-squares configurations are fitted from training moments and scored
-    on the test points from test moments taken with the training scaler
-    (``mse = theta^T A theta - 2 theta^T c + q``, times ``y_std^2`` for target
-    units), so no row is copied per configuration.  Logistic configurations
-    are fitted together, one data set per task, and scored on the test points
-    with a broadcast table of fitted parameters.
+    Least-squares configurations are fitted from the training moments of the highest
+    degree and evaluated together on the test points, so no row is copied per
+    configuration.  Logistic configurations are fitted together, and scored on the test
+    points with a broadcast table of fitted parameters.
     """
+    shared_dir(spark)
     grid = configs(spark, data_dir, ("linear", "polynomial", "logistic"))
     out = []
-    points = split_points(spark, data_dir).persist()
-    train = points.where(F.col("part") == "train")
-    test = points.where(F.col("part") == "test")
+    points = split_points(spark, data_dir).checkpoint()
     ls = [g for g in grid if g["model"] in ("linear", "polynomial")]
-    for degree in sorted({int(g["degree"]) for g in ls}):
-        chosen = [g for g in ls if int(g["degree"]) == degree]
-        problems = [(_grid_config(g, 50 if g["model"] == "linear" else 100), bool(g["scaling"])) for g in chosen]
-        fits = regression.fit_least_squares(train, ["dataset"], degree, problems)
-        moments = regression.test_moments(train, test, ["dataset"], degree)
-        for f in fits:
-            g = chosen[f["problem"]]
-            mse = regression.moment_mse(moments[f["dataset"]], f["coefficients"], bool(g["scaling"]))
-            out.append((g["config_id"], g["model"], f["dataset"], f["epochs"], f["loss"], mse, None, None))
+    if ls:
+        stats = regression.training_moments(points.where(F.col("part") == "train"), ["dataset"], max(int(g["degree"]) for g in ls))
+        fits, chosen = [], []
+        for degree in sorted({int(g["degree"]) for g in ls}):
+            own = [g for g in ls if int(g["degree"]) == degree]
+            problems = [(_grid_config(g, 50 if g["model"] == "linear" else 100), bool(g["scaling"])) for g in own]
+            more = regression.fit_moments(stats, ["dataset"], degree, problems)
+            fits += more
+            chosen += [own[f["problem"]] for f in more]
+        errors = regression.fit_errors(points.where(F.col("part") == "test"), "dataset", fits)
+        out += [(g["config_id"], g["model"], f["dataset"], f["epochs"], f["loss"], errors.get(i), None, None)
+                for i, (g, f) in enumerate(zip(chosen, fits))]
     lg = [g for g in grid if g["model"] == "logistic"]
     if lg:
         bins = split_binary(spark, data_dir)
@@ -256,6 +259,5 @@ def regression_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
             r = m.get((g["config_id"], f["dataset"]))
             out.append((g["config_id"], "logistic", f["dataset"], f["epochs"], f["loss"], None,
                         r["accuracy"] if r else None, r["log_loss"] if r else None))
-    points.unpersist()
     return spark.createDataFrame(out, "config_id long, model string, dataset string, epochs int, train_loss double,"
                                       " test_mse double, test_accuracy double, test_log_loss double")

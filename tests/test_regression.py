@@ -134,3 +134,64 @@ def test_accuracy_history_is_the_same_in_one_task_and_spread(spark):
                    for limit in (1_000, 0))
     assert len(one["hist_accuracy"]) == 4
     assert one["hist_accuracy"] == pytest.approx(spread["hist_accuracy"])
+
+
+def _plain_fit(x, y, degree, patience, rate=0.01, epochs=1000, optimizer="adam", penalty=None, lam=0.01, scaling=True):
+    """Row-wise full-batch descent of one data set; a function that predicts, and the epochs run."""
+    deviation = lambda v: v.std() if v.std() >= 1e-10 else 1.0
+    mx, sx, my, sy = (x.mean(), deviation(x), y.mean(), deviation(y)) if scaling else (0.0, 1.0, 0.0, 1.0)
+    phi = lambda v: ((v - mx) / sx)[:, None] ** np.arange(degree + 1)
+    run, t, features = optim.Run([optim.Config(optimizer, penalty, lam, rate, epochs, patience=patience)], degree + 1), (y - my) / sy, phi(x)
+    for e in range(1, epochs + 1):
+        with np.errstate(all="ignore"):
+            lr = run.step(e, np.array([0]), (features.T @ (features @ run.theta[0] - t) / len(t))[None])
+            loss = np.mean((features @ run.theta[0] - t) ** 2) + run.penalty_loss(run.theta, np.array([0]))
+        run.record(e, np.array([0]), loss, lr)
+        if not run.active[0]:
+            break
+    return lambda v: phi(v) @ run.theta[0] * sy + my, e
+
+
+def _split(spark, folder):
+    points = jobs.split_points(spark, folder).toPandas().sort_values("point_id")
+    for d, own in points.groupby("dataset"):
+        yield d, own[own.part == "train"], own[own.part == "test"]
+
+
+def test_predictions_and_degrees_match_rowwise_fits(spark):
+    folder = data_dir("sf0.001")
+    line, curve = (job(spark, folder).toPandas().set_index("point_id") for job in (jobs.linear_predict, jobs.polynomial_predict))
+    sweep = {(r.dataset, r.degree): r for r in jobs.degree_sweep(spark, folder, (1, 3)).collect()}
+    thetas = {r.dataset: r.coefficients for r in jobs.polynomial_fit(spark, folder).collect()}
+    for r in jobs.polynomial_importance(spark, folder).collect():
+        want = thetas[r.dataset][r.power]
+        assert r.importance == pytest.approx(want if r.power == 0 else abs(want), rel=1e-9, abs=1e-12)
+    for d, train, test in _split(spark, folder):
+        x, y, spread = train.x.to_numpy(), train.y.to_numpy(), max(train.y.std(), 1e-6)
+        for got, degree, patience in ((line, 1, 50), (curve, 2, 100)):
+            predict, _ = _plain_fit(x, y, degree, patience)
+            assert np.allclose(got.loc[test.point_id].prediction, predict(test.x.to_numpy()), atol=1e-3 * spread)
+        for degree in (1, 3):
+            e = _plain_fit(x, y, degree, 100)[0](test.x.to_numpy()) - test.y.to_numpy()
+            r = sweep[d, degree]
+            assert r.n == len(test) and np.allclose([r.mse, r.mae], [(e * e).mean(), abs(e).mean()], rtol=1e-3, atol=1e-6 * spread)
+
+
+def test_sweep_errors_match_rowwise_fits(spark):
+    from sparkfit.plans.grid import configs
+
+    folder = data_dir("sf0.001")
+    grid = {g["config_id"]: g for g in configs(spark, folder, ("linear", "polynomial"))}
+    got = {(r.config_id, r.dataset): r for r in jobs.regression_sweep(spark, folder).collect()}
+    seen = 0
+    for d, train, test in _split(spark, folder):
+        assert {c for c, name in got if name == d} >= set(grid)
+        for c, g in list(grid.items())[::7]:
+            r = got[c, d]
+            predict, epochs = _plain_fit(train.x.to_numpy(), train.y.to_numpy(), int(g["degree"]), 50 if g["model"] == "linear" else 100,
+                                         float(g["learning_rate"]), int(g["epochs"]), g["optimizer"], g["penalty"], float(g["reg_lambda"]), bool(g["scaling"]))
+            if r.epochs == epochs and r.test_mse is not None:  # rounding can move the last epoch of a fit that has settled
+                want = ((predict(test.x.to_numpy()) - test.y.to_numpy()) ** 2).mean()
+                assert r.test_mse == pytest.approx(want, rel=1e-3, abs=1e-6 * max(test.y.var(), 1e-6))
+                seen += 1
+    assert seen > 10
