@@ -182,10 +182,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     labelled = (members.join(roots, "set_key", "left")
                 .select("group", "set_key", "n", F.coalesce("root", "set_key").alias("root")).checkpoint())
     apart = (groups.select("shingle", "group").union(labelled.select("group", "group")).distinct()
-             .toDF("shingle", "group").join(labelled, "group")
-             .withColumns({"low": F.min("root").over(by_shingle), "high": F.max("root").over(by_shingle)})
-             .where("low <> high").select("shingle", "group", "set_key", "n", "root")
-             .withColumn("sharers", F.count("*").over(by_shingle)))
+             .toDF("shingle", "group").join(labelled, "group").checkpoint())
+    open_ = apart.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("sharers"))
+    apart = (apart.join(open_.where("low <> high").select("shingle", "sharers").checkpoint(), "shingle")
+             .select("shingle", "group", "set_key", "n", "root", "sharers"))
     # Of two similar sets' prefixes at least ``least`` shingles are common: their whole overlap less
     # what the longer rest behind a prefix can hold.  So one of these stands among the first
     # ``shared - least + 1`` of either set, and the rarest come first.
@@ -208,7 +208,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     roots = connected_components(links).toDF("set_key", "root")
     firsts = keyed.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     firsts = firsts.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
-    named = firsts.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Written apart from the join, so that Spark can split the sets of a large component over several tasks.
+    named = firsts.groupBy("root").agg(F.min("first_id").alias("component_id")).checkpoint()
     named = firsts.join(named, "root").select("set_key", "component_id")
     return (keyed.drop("repeated").join(named, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -267,3 +267,34 @@ def test_classifiers_hold_on_texts_they_were_not_fitted_on(spark):
     assert len(scores) == 4 and all(0 <= s <= 1 for s in scores)
     assert rows_where(odd, lambda c: model(c) >= 0).columns == odd.columns
     assert score_rows(odd.where("false"), lambda c: {"score": model(c)}, "score double").count() == 0
+
+
+def test_components_of_two_thousand_texts_match_all_pairs(spark):
+    # made-up texts: a passage that a third of them share, clusters of near copies that chain, and exact copies
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(3_000)]
+    passage, texts = rng.sample(words, 30), []
+    while len(texts) < 2_000:
+        own = rng.choices(words, k=rng.randint(8, 60))
+        if rng.random() < 1 / 3:
+            own = passage + own
+        for _ in range(rng.choice((1, 1, 1, 2, 40))):
+            texts.append(" ".join(own))
+            if rng.random() < 0.8:
+                own = [*own]
+                own[rng.randrange(len(own))] = rng.choice(words)
+    sets = [{tuple(t[k:k + 5]) for k in range(max(1, len(t) - 4))} for t in map(str.split, texts)]
+    holders = collections.defaultdict(list)
+    for i, s in enumerate(sets):
+        for shingle in s:
+            holders[shingle].append(i)
+    root = list(range(len(sets)))
+    find = lambda i: i if root[i] == i else find(root[i])
+    for i, s in enumerate(sets):
+        for j, same in collections.Counter(j for shingle in s for j in holders[shingle] if j < i).items():
+            if 100 * same >= 75 * (len(s) + len(sets[j]) - same) and find(i) != find(j):
+                a, b = sorted((find(i), find(j)))
+                root[b] = a
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_documents(docs).collect()}
+    assert got == {i: (len(s), find(i)) for i, s in enumerate(sets)}
