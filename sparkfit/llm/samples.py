@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +32,17 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: in
 def numbered_rows(docs: DataFrame) -> tuple[DataFrame, str]:
     """The rows of ``docs`` with a unique number each, and the column it is in, whose name is free.
 
-    An id can be missing or repeated.  The rows are written to the shared folder, so
-    that every later read finds the same numbers.
+    An id can be missing or repeated.  The rows are written to the shared folder, as
+    compressed Parquet, so that every later read finds the same numbers.
     """
     from ..session import shared_dir
 
     name = "row"
     while name.lower() in map(str.lower, docs.columns):
         name += "_"
-    shared_dir(docs.sparkSession)
-    return docs.withColumn(name, F.monotonically_increasing_id()).checkpoint(), name
+    path = f"{shared_dir(docs.sparkSession)}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path), name
 
 
 def remainder(doc_id: str | Column, parts: int) -> Column:
