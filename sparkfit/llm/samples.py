@@ -41,7 +41,7 @@ def numbered_rows(docs: DataFrame) -> tuple[DataFrame, str]:
     while name.lower() in map(str.lower, docs.columns):
         name += "_"
     path = f"{shared_dir(docs.sparkSession)}/numbered-{uuid.uuid4().hex}"
-    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    docs.withColumn(name, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path), name
 
 
