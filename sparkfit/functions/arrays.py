@@ -18,10 +18,6 @@ def all_finite(arr: Column) -> Column:
     return F.forall(arr, is_finite)
 
 
-def unroll(arr: Column, width: int) -> list[Column]:
-    """Element columns ``arr[0] .. arr[width-1]`` for plain-arithmetic use."""
-    return [arr.getItem(j) for j in range(width)]
-
 
 def scale_array(arr: Column, means: Column, stds: Column) -> Column:
     """``(x_j - means[j]) / stds[j]`` element by element."""

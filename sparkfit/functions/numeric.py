@@ -38,9 +38,6 @@ def prefix_value(prefix: Column) -> Column:
             .otherwise(prefix.try_cast("double")))
 
 
-def token_value(token: Column) -> Column:
-    return prefix_value(number_prefix(token))
-
 
 def integer_prefix(token: Column) -> Column:
     return F.regexp_extract(token, INTEGER_PREFIX, 0)

@@ -51,11 +51,6 @@ def curated_rows(rows: DataFrame, specs: DataFrame) -> DataFrame:
             .select("row_id", "dataset", "features", "label", "recorded_at"))
 
 
-def validation_counts(rows: DataFrame, specs: DataFrame) -> DataFrame:
-    """Rows per (dataset, reason) after keeping the latest version of each row."""
-    return (with_reasons(rows, specs).groupBy("dataset", "reason")
-            .agg(F.count(F.lit(1)).alias("rows")))
-
 
 def merge_clean_table(spark: SparkSession, incoming: DataFrame, specs: DataFrame, path: str) -> VersionedTable:
     """Upsert ``incoming`` rows into the clean table at ``path``.
@@ -78,7 +73,3 @@ def merge_clean_table(spark: SparkSession, incoming: DataFrame, specs: DataFrame
 def read_clean(table: VersionedTable) -> DataFrame:
     return (table.read().where(F.col("reason") == "ok")
             .select("row_id", "dataset", "features", "label", "recorded_at"))
-
-
-def read_quarantine(table: VersionedTable) -> DataFrame:
-    return table.read().where(F.col("reason") != "ok")
