@@ -24,30 +24,38 @@ def placed(rows: np.ndarray, metric: str) -> np.ndarray:
 
 
 class Cells:
-    """``2 ** depth`` cells fitted to a sample of (placed) rows."""
+    """The cells that a tree of cuts makes: node ``i`` cuts coordinate ``dims[i]`` at ``cuts[i]``."""
 
-    def __init__(self, sample: np.ndarray, depth: int):
-        inner = 2**depth - 1
-        self.depth, self.first_leaf = depth, inner
-        self.dims, self.cuts = np.zeros(inner, np.int64), np.zeros(inner)
-        low = np.full((2 * inner + 1, sample.shape[1]), -np.inf)
+    def __init__(self, dims: np.ndarray, cuts: np.ndarray):
+        self.dims, self.cuts = np.asarray(dims, np.int64), np.asarray(cuts, float)
+        inner = len(self.dims)
+        self.depth, self.first_leaf = (inner + 1).bit_length() - 1, inner
+        low = np.full((2 * inner + 1, self.dims.max() + 1), -np.inf)
         high = -low
-        members = [sample]
-        for node in range(inner):
-            own, below, above = members[node], 2 * node + 1, 2 * node + 2
-            if len(own):
-                self.dims[node] = np.ptp(own, axis=0).argmax()
-                self.cuts[node] = np.median(own[:, self.dims[node]])
-            dim, cut = self.dims[node], self.cuts[node]
+        for node, (dim, cut) in enumerate(zip(self.dims, self.cuts)):
+            below, above = 2 * node + 1, 2 * node + 2
             low[[below, above]], high[[below, above]] = low[node], high[node]
             high[below, dim] = min(high[node, dim], cut)
             low[above, dim] = max(low[node, dim], cut)
-            right = own[:, dim] > cut
-            members += [own[~right], own[right]]
-            members[node] = None
         limited = np.unique(self.dims)
         self.limited, self.low, self.high = limited, low[inner:, limited], high[inner:, limited]
 
+    @classmethod
+    def fitted(cls, sample: np.ndarray, depth: int) -> Cells:
+        """``2 ** depth`` cells fitted to a sample of (placed) rows."""
+        inner = 2**depth - 1
+        dims, cuts = np.zeros(inner, np.int64), np.zeros(inner)
+        members = [sample]
+        for node in range(inner):
+            own = members[node]
+            if len(own):
+                dims[node] = np.ptp(own, axis=0).argmax()
+                cuts[node] = np.median(own[:, dims[node]])
+            right = own[:, dims[node]] > cuts[node]
+            members += [own[~right], own[right]]
+            members[node] = None
+        return cls(dims, cuts)
+
     def of(self, rows: np.ndarray) -> np.ndarray:
         """The cell of each row."""
         node = np.zeros(len(rows), np.int64)

@@ -13,6 +13,9 @@ block, training block) pair meets in one co-grouped task, which keeps the best
 k per query (equal distances go to the smaller training id).  A window on the
 query id cuts these candidates to the final k.
 
+An ``Index`` holds the training rows with their cells.  It can be stored and
+searched by later applications, which read only the cells that their queries reach.
+
 Distances (on already scaled vectors, computed by subtraction, not by the
 ``a^2 + b^2 - 2ab`` shortcut, so ties and tiny distances stay exact):
   euclidean  sqrt(sum (a-b)^2)        manhattan  sum |a-b|
@@ -21,7 +24,7 @@ Distances (on already scaled vectors, computed by subtraction, not by the
 
 from __future__ import annotations
 
-import pickle
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -29,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir, ship_package
+from ..sources.store import VersionedTable, write_table
 from .cells import Cells, placed
 from .sizing import collect_small
 
@@ -126,12 +130,12 @@ def _fitted_cells(train: DataFrame, depths: dict[int, int], rows: dict[int, int]
     drawn = F.pmod(F.xxhash64("train_id", F.lit("sample")), F.lit(1 << 30)) < F.col("_share") * (1 << 30)
 
     def fit(sample: pd.DataFrame) -> pd.DataFrame:
-        cells = Cells(placed(np.vstack(sample["features"]), metric), int(sample["_depth"].iloc[0]))
-        return pd.DataFrame({"_g": sample["_g"].iloc[:1], "cells": [pickle.dumps(cells)]})
+        cells = Cells.fitted(placed(np.vstack(sample["features"]), metric), int(sample["_depth"].iloc[0]))
+        return pd.DataFrame({"_g": sample["_g"].iloc[:1], "dims": [cells.dims], "cuts": [cells.cuts]})
 
     fitted = (train.join(wanted, "_g").where(drawn).select("_g", "_depth", "features")
-              .groupBy("_g").applyInPandas(fit, "_g int, cells binary"))
-    return {r["_g"]: pickle.loads(r["cells"]) for r in collect_small(fitted)}
+              .groupBy("_g").applyInPandas(fit, "_g int, dims array<bigint>, cuts array<double>"))
+    return {r["_g"]: Cells(r["dims"], r["cuts"]) for r in collect_small(fitted)}
 
 
 def _with_cell(df: DataFrame, cells: dict[int, Cells], metric: str) -> DataFrame:
@@ -199,24 +203,90 @@ def _search_cells(queries: DataFrame, train: DataFrame, carry: list[str], k: int
         search, "_g int, query_id bigint, neighbor_id bigint, distance double" + carried)
 
 
-def knn_join(queries: DataFrame, train: DataFrame, keys: list[str], k: int = 5, metric: str = "euclidean",
-             p: float = 2.0, carry: list[str] | None = None, query_block_rows: int = QUERY_BLOCK_ROWS,
-             train_block_rows: int = TRAIN_BLOCK_ROWS, cell_rows: int = CELL_ROWS) -> DataFrame:
-    """The k nearest training rows of every query row with the same ``keys``.
+@dataclass
+class Index:
+    """Training rows in cells, ready for any number of searches by one kind of distance.
 
-    ``queries``: keys, ``query_id``, ``features``.  ``train``: keys,
-    ``train_id``, ``features`` and the ``carry`` columns, which are copied
-    onto each neighbour row.  Returns keys, ``query_id``, ``rank`` (from 1),
-    ``neighbor_id``, ``distance`` and the carried columns; a query gets
-    ``min(k, n)`` neighbours.  Both sides are written once to the shared folder,
-    since several steps read them.
+    ``groups`` has one row per combination of ``keys``: its number ``_g``, its row count ``n``, and the
+    ``dims`` and ``cuts`` of its cells.  ``rows`` of a stored index are partitioned by ``_part``, one for each cell.
     """
+
+    keys: list[str]
+    metric: str
+    carry: list[str]
+    rows: DataFrame
+    groups: DataFrame
+    cells: dict[int, Cells]
+
+    def save(self, path: str, per_key: DataFrame | None = None) -> None:
+        """Store the index at ``path``, with the columns of ``per_key`` (scalers, say) beside each group.
+
+        The groups are written last and name the version of the rows they belong to, so a reader never mixes two.
+        """
+        rows = self.rows.withColumn("_part", _part())
+        # Without any row there would be no partition to read the columns from.
+        by = ["_part"] if self.groups.count() else None
+        version = VersionedTable(rows.sparkSession, f"{path}/rows").commit(rows.hint("rebalance", "_part"), by)
+        groups = self.groups if per_key is None else self.groups.join(per_key, self.keys, "left")
+        write_table(groups.withColumn("rows_version", F.lit(version)), f"{path}/groups")
+
+    @classmethod
+    def load(cls, spark, path: str, keys: list[str], metric: str = "euclidean") -> Index:
+        """The index stored last at ``path``; ``groups`` also has the columns that were stored with it."""
+        groups = VersionedTable(spark, f"{path}/groups").read()
+        if groups is None:
+            raise ValueError(f"no neighbour index is stored at {path}")
+        found = collect_small(groups.select("_g", "dims", "cuts", "rows_version"))
+        rows = VersionedTable(spark, f"{path}/rows").read(found[0]["rows_version"] if found else None)
+        carry = [c for c in rows.columns if c not in ("_g", "_cell", "_part", "train_id", "features")]
+        return cls(keys, metric, carry, rows, groups, {r["_g"]: Cells(r["dims"], r["cuts"]) for r in found if r["dims"]})
+
+    def _reached(self, queries: DataFrame) -> DataFrame:
+        """The rows of the cells that ``queries`` name; a stored index reads no other partition."""
+        if "_part" not in self.rows.columns:
+            return self.rows
+        # At most 2 ** MAX_DEPTH numbers for each group.
+        return self.rows.where(F.col("_part").isin([r[0] for r in queries.select(_part()).distinct().collect()]))
+
+    def search(self, queries: DataFrame, k: int = 5, p: float = 2.0, query_block_rows: int = QUERY_BLOCK_ROWS,
+               train_block_rows: int = TRAIN_BLOCK_ROWS) -> DataFrame:
+        """The k nearest rows of every query with the same keys; see ``knn_join``."""
+        if k < 1 or p <= 0:
+            raise ValueError("k and p must be positive")
+        ship_package(queries.sparkSession)
+        shared_dir(queries.sparkSession)
+        keys, carry, metric, cells = self.keys, self.carry, self.metric, self.cells
+        numbers = F.broadcast(self.groups.select(*keys, "_g"))  # as many rows as ``build_index`` could collect
+        q = queries.join(numbers, keys).select("_g", "query_id", "features")
+        q = _with_cell(q, cells, metric).checkpoint()
+
+        def best(candidates: DataFrame) -> DataFrame:
+            w = Window.partitionBy("_g", "query_id").orderBy("distance", "neighbor_id")
+            return candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+        search = lambda side: _search_cells(side, self._reached(side), carry, k, metric, p, query_block_rows, train_block_rows)
+        nearest = best(search(q))
+        if cells:
+            nearest = nearest.checkpoint()
+            # A query that found fewer than k rows in its own cell has to look everywhere.
+            radius = nearest.where(F.col("rank") == k).select("_g", "query_id", F.col("distance").alias("_radius"))
+            reached = q.join(radius, ["_g", "query_id"], "left").fillna(float("inf"), ["_radius"])
+            farther = search(_cells_in_reach(reached, cells, metric, p))
+            nearest = best(nearest.drop("rank").unionByName(farther))
+        return nearest.join(numbers, "_g").select(*keys, "query_id", "rank", "neighbor_id", "distance", *carry)
+
+
+def _part() -> Column:
+    return (F.col("_g") * F.lit(2**MAX_DEPTH) + F.col("_cell")).alias("_part")
+
+
+def build_index(train: DataFrame, keys: list[str], metric: str = "euclidean", carry: list[str] | None = None,
+                cell_rows: int = CELL_ROWS) -> Index:
+    """Put the rows of ``train`` (keys, ``train_id``, ``features``, ``carry``) into cells of about ``cell_rows`` rows."""
     if metric not in METRICS:
         raise ValueError(f"unknown distance {metric!r}")
-    if k < 1 or p <= 0:
-        raise ValueError("k and p must be positive")
     carry = carry or []
-    spark = queries.sparkSession
+    spark = train.sparkSession
     ship_package(spark)
     shared_dir(spark)
     train = train.select(*keys, "train_id", "features", *carry).checkpoint()
@@ -226,29 +296,29 @@ def knn_join(queries: DataFrame, train: DataFrame, keys: list[str], k: int = 5,
                                                 f"{key_types}, _g int"))
     rows = {g: r["n"] for g, r in enumerate(counts)}
     depths = {g: min(MAX_DEPTH, (-(-n // cell_rows) - 1).bit_length()) for g, n in rows.items()}
-    q = queries.join(numbers, keys).select("_g", "query_id", "features")
     t = train.join(numbers, keys).select("_g", "train_id", "features", *carry)
     cells = _fitted_cells(t, depths, rows, metric) if any(depths.values()) else {}
-    if cells:
-        t = _with_cell(t, cells, metric).checkpoint()
-    else:
-        t = _with_cell(t, cells, metric)
-    q = _with_cell(q, cells, metric).checkpoint()
-
-    def best(candidates: DataFrame) -> DataFrame:
-        w = Window.partitionBy("_g", "query_id").orderBy("distance", "neighbor_id")
-        return candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
-    search = lambda side: _search_cells(side, t, carry, k, metric, p, query_block_rows, train_block_rows)
-    nearest = best(search(q))
-    if cells:
-        nearest = nearest.checkpoint()
-        # A query that found fewer than k rows in its own cell has to look everywhere.
-        radius = nearest.where(F.col("rank") == k).select("_g", "query_id", F.col("distance").alias("_radius"))
-        reached = q.join(radius, ["_g", "query_id"], "left").fillna(float("inf"), ["_radius"])
-        farther = search(_cells_in_reach(reached, cells, metric, p))
-        nearest = best(nearest.drop("rank").unionByName(farther))
-    return nearest.join(numbers, "_g").select(*keys, "query_id", "rank", "neighbor_id", "distance", *carry)
+    t = _with_cell(t, cells, metric)
+    cuts = lambda g: (cells[g].dims.tolist(), cells[g].cuts.tolist()) if g in cells else (None, None)
+    groups = spark.createDataFrame([(*(r[c] for c in keys), g, r["n"], *cuts(g)) for g, r in enumerate(counts)],
+                                   f"{key_types}, _g int, n bigint, dims array<bigint>, cuts array<double>")
+    return Index(keys, metric, carry, t.checkpoint() if cells else t, groups, cells)
+
+
+def knn_join(queries: DataFrame, train: DataFrame, keys: list[str], k: int = 5, metric: str = "euclidean",
+             p: float = 2.0, carry: list[str] | None = None, query_block_rows: int = QUERY_BLOCK_ROWS,
+             train_block_rows: int = TRAIN_BLOCK_ROWS, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """The k nearest training rows of every query row with the same ``keys``.
+
+    ``queries``: keys, ``query_id``, ``features``.  ``train``: keys,
+    ``train_id``, ``features`` and the ``carry`` columns, which are copied
+    onto each neighbour row.  Returns keys, ``query_id``, ``rank`` (from 1),
+    ``neighbor_id``, ``distance`` and the carried columns; a query gets
+    ``min(k, n)`` neighbours.  Both sides are written once to the shared folder,
+    since several steps read them.
+    """
+    index = build_index(train, keys, metric, carry, cell_rows)
+    return index.search(queries, k, p, query_block_rows, train_block_rows)
 
 
 def neighbor_weight(distance: Column, weighting: str = "uniform", sigma: float = 1.0) -> Column:

@@ -116,34 +116,36 @@ def knn_regress(spark: SparkSession, data_dir: str, k: int = 5, weighting: str =
 # ------------------------------------------------------------- stored model
 
 class KnnModel:
-    """A fitted neighbour model stored as two tables: scaled training rows and the scaler."""
+    """A lasting neighbour model: scaled training rows in cells, stored with the scaler of each data set."""
 
-    def __init__(self, train: DataFrame, scaler: DataFrame):
-        self.train = train
-        self.scaler = scaler
+    def __init__(self, index: knn.Index):
+        self.index = index
+        self.train = index.rows.join(F.broadcast(index.groups.select("dataset", "_g")), "_g").withColumnRenamed("train_id", "row_id")
 
-    def save(self, path: str) -> None:
-        self.train.write.mode("overwrite").parquet(f"{path}/training_rows")
-        self.scaler.write.mode("overwrite").parquet(f"{path}/scaler")
+    @staticmethod
+    def save(train: DataFrame, scaler: DataFrame, path: str) -> None:
+        """Store scaled rows (``train_id``, dataset, features, label) and their ``scaler``."""
+        knn.build_index(train, G, carry=["label"]).save(path, scaler)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KnnModel":
-        return cls(spark.read.parquet(f"{path}/training_rows"), small_table(spark.read.parquet(f"{path}/scaler")))
+        return cls(knn.Index.load(spark, path, G))
+
+    def neighbors(self, queries: DataFrame, k: int = 5) -> DataFrame:
+        """The nearest training rows of raw query rows (row_id, dataset, features)."""
+        scaler = small_table(self.index.groups.select("dataset", "means", "stds"))
+        scaled = features.apply_scaler(queries, scaler, G).select("dataset", F.col("row_id").alias("query_id"), "features")
+        return self.index.search(scaled, k)
 
     def classify(self, queries: DataFrame, k: int = 5, weighting: str = "uniform", sigma: float = 1.0) -> DataFrame:
-        """Classify raw query rows (row_id, dataset, features)."""
-        scaled = (features.apply_scaler(queries, self.scaler, G)
-                  .select("dataset", F.col("row_id").alias("query_id"), "features"))
-        train = self.train.select("dataset", F.col("row_id").alias("train_id"), "features", "label")
-        nb = knn.knn_join(scaled, train, G, k=k, metric="euclidean", carry=["label"])
-        return classify(nb, weighting, sigma)
+        return classify(self.neighbors(queries, k), weighting, sigma)
 
 
 def knn_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fitted model, reload it, score the query rows; return the stored training set."""
     train, _, scaler = scaled_sides(spark, data_dir)
     path = table_dir(spark, data_dir, "knn_model")
-    KnnModel(train.select(F.col("train_id").alias("row_id"), "dataset", "features", "label"), scaler).save(path)
+    KnnModel.save(train, scaler, path)
     model = KnnModel.load(spark, path)
     write_table(model.classify(inputs.query_rows(spark, data_dir)), f"{path}_scores")
     return model.train.select("row_id", "dataset", "features", "label")

@@ -78,7 +78,7 @@ def test_measured_pairs_grow_slower_than_all_pairs(metric):
     def measured(depth):
         n = 64 * 2**depth
         rows, queries = (cells.placed(centers[rng.integers(0, 40, m)] + rng.normal(0, 1, (m, 3)), metric) for m in (n, 200))
-        tree = cells.Cells(rows, depth)
+        tree = cells.Cells.fitted(rows, depth)
         own = tree.of(rows)
         sizes = np.bincount(own, minlength=2**depth)
         total = 0
