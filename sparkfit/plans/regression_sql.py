@@ -59,3 +59,37 @@ SELECT model_id, n, accuracy, precision, recall,
        CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1, log_loss
 FROM b
 """
+
+# Scores of the clean points under each stored logistic model; the first 80 percent by point_id train.
+_LOGISTIC_SCORES = """
+WITH c AS (SELECT DISTINCT ON (point_id) point_id, dataset, x, label FROM binary_points
+           WHERE x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x) AND label IN (0, 1)),
+p AS (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY point_id) - 1
+                  < floor(count(*) OVER (PARTITION BY dataset) * 8e-1) AS is_train FROM c),
+s AS (SELECT m.model_id, m.dataset, p.is_train, p.label,
+             m.coefficients[2] * (p.x - m.x_mean) / m.x_std + m.coefficients[1] AS score
+      FROM p JOIN saved_models m USING (dataset) WHERE m.family = 'logistic')
+SELECT * FROM s WHERE model_id NOT IN (SELECT model_id FROM s WHERE score IS NULL OR isnan(score) OR isinf(score))
+"""
+
+# The area under the curve comes from the mean ranks of the label-1 points.
+BEST_DECISION_THRESHOLDS = f"""
+WITH s AS ({_LOGISTIC_SCORES}),
+a AS (SELECT model_id, score, sum(label) OVER w AS tp, count(*) OVER w AS said, sum(label) OVER (PARTITION BY model_id) AS ones
+      FROM s WHERE is_train
+      WINDOW w AS (PARTITION BY model_id ORDER BY score DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+b AS (SELECT DISTINCT ON (model_id) model_id, score AS threshold FROM a WHERE ones > 0
+      ORDER BY model_id, 2 * tp / (said + ones) DESC, score DESC),
+t AS (SELECT s.*, b.threshold, rank() OVER (PARTITION BY model_id ORDER BY score)
+             + (count(*) OVER (PARTITION BY model_id, score) - 1) / 2 AS place
+      FROM s JOIN b USING (model_id) WHERE NOT is_train),
+n AS (SELECT model_id, dataset, threshold, sum(label) AS ones, sum(1 - label) AS zeros,
+             sum(label) FILTER (score >= threshold) AS tp, count(*) FILTER (score >= threshold) AS said,
+             sum(label) FILTER (score >= 0) AS tp0, count(*) FILTER (score >= 0) AS said0,
+             sum(place) FILTER (label = 1) AS places FROM t GROUP BY ALL)
+SELECT model_id, dataset, threshold,
+       CASE WHEN said + ones = 0 THEN 0.0 ELSE 2 * coalesce(tp, 0) / (said + ones) END AS f1,
+       CASE WHEN said0 + ones = 0 THEN 0.0 ELSE 2 * coalesce(tp0, 0) / (said0 + ones) END AS default_f1,
+       CASE WHEN ones * zeros > 0 THEN (places - ones * (ones + 1) / 2) / (ones * zeros) END AS auc
+FROM n
+"""
