@@ -33,6 +33,8 @@ from .sizing import collect_small
 # largest rows x configurations matrix it may build (8 bytes each).
 LOCAL_ROW_LIMIT = 2_000_000
 LOCAL_CELL_LIMIT = 40_000_000
+# Groups that one task fits together; each keeps the history of its epochs until they end.
+GROUPS_AT_ONCE = 500
 
 
 # ----------------------------------------------------------------- predictors
@@ -70,6 +72,11 @@ def _moment_columns(z: Column, t: Column, degree: int, tag: str) -> list[Column]
 
 
 def training_moments(points: DataFrame, group: list[str], degree: int, raw: bool = True) -> list:
+    """``moment_table`` for few groups, collected."""
+    return collect_small(moment_table(points, group, degree, raw))
+
+
+def moment_table(points: DataFrame, group: list[str], degree: int, raw: bool = True) -> DataFrame:
     """Per group, what least-squares fits up to ``degree`` need: moments of standardised and, with ``raw``, of plain points."""
     scaler = fit_scalar_scaler(points, group, ["x", "y"])
     joined = points.join(scaler, group)
@@ -79,7 +86,7 @@ def training_moments(points: DataFrame, group: list[str], degree: int, raw: bool
     if raw:
         aggs += _moment_columns(F.col("x"), F.col("y"), degree, "r")
     aggs += [F.first(c).alias(c) for c in ("x_mean", "x_std", "y_mean", "y_std")]
-    return collect_small(joined.groupBy(*group).agg(*aggs))
+    return joined.groupBy(*group).agg(*aggs)
 
 
 def fit_least_squares(points: DataFrame, group: list[str], degree: int,
@@ -127,6 +134,26 @@ def fit_moments(stats: list, group: list[str], degree: int, problems: list[tuple
     return out
 
 
+def fit_each_group(moments: DataFrame, group: str, configs: dict[int, optim.Config]) -> DataFrame:
+    """Fit every row of a ``moment_table`` of standardised points at its own ``degree``, inside the tasks that hold it.
+
+    For groups whose number grows with the data.  Standardised means are 0; they are set to exactly that, so
+    that the intercept of a line stays 0 instead of following rounding errors.
+    """
+    def fit(frames):
+        for pdf in frames:
+            pdf[["sm1", "sc0"]] = 0.0
+            for lo in range(0, len(pdf), GROUPS_AT_ONCE):
+                for degree, own in pdf.iloc[lo:lo + GROUPS_AT_ONCE].groupby("degree"):
+                    fits = fit_moments(own.to_dict("records"), [group], int(degree), [(configs[degree], True)])
+                    yield pd.DataFrame(fits).assign(degree=degree)[[f.split()[0] for f in fields]]
+
+    fields = [f"{group} {moments.schema[group].dataType.simpleString()}", "degree int", "coefficients array<double>", "x_mean double",
+              "x_std double", "y_mean double", "y_std double", "epochs int", "loss double"]
+    ship_package(moments.sparkSession)
+    return moments.mapInPandas(fit, ", ".join(fields))
+
+
 def fit_errors(points: DataFrame, key: str, fits: list[dict]) -> dict[int, float]:
     """Mean squared error, in target units, of each of ``fits`` on the ``points`` of its ``key``.
 

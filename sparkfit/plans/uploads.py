@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.arrays import all_finite
-from ..operators import bayes, features
+from ..functions.arrays import all_finite, is_finite
+from ..operators import bayes, features, metrics, regression
+from ..operators.optim import Config
+from ..operators.sizing import small_table
 from ..operators.splits import train_test_parts
 from ..session import shared_dir, table_dir
 from ..sources import csv_lines
@@ -21,6 +23,10 @@ from .loading import parsed_lines
 
 G = ["file_name"]
 
+# Penalised fits of uploaded curves: a line for regression files, a cubic for polynomial files.
+CURVES = {1: Config(penalty="l2", reg_lambda=0.01, epochs=500, patience=50),
+          3: Config(penalty="l2", reg_lambda=0.01, epochs=1000, patience=100)}
+
 
 def _usable_rows(rows: DataFrame) -> DataFrame:
     """Rows with finite features, as many as the first row of their file has."""
@@ -60,3 +66,22 @@ def csv_upload_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     report = macro_report(pairs.where("part = 'test'").drop("part", "n_features"), classes, G).drop("accuracy")
     return (shares.join(classes.groupBy(*G).agg(F.count("*").cast("int").alias("n_classes")), G).join(report, G)
             .select(*G, "n_features", "n_classes", "n_train", "n_test", "train_accuracy", "test_accuracy", "precision", "recall", "f1"))
+
+
+def csv_upload_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and evaluate a curve on every uploaded regression and polynomial file.
+
+    Regression files get a line over their first feature, polynomial files a cubic.  All finite rows of a file
+    both train and evaluate its model.  The models are stored with their scalers.
+    """
+    shared_dir(spark)
+    lines = csv_lines.regression_rows(parsed_lines(spark, data_dir, "regression"))
+    lines = lines.select(*G, F.lit(1).alias("degree"), F.get("features", F.lit(0)).alias("x"), F.col("target").alias("y"))
+    cubics = csv_lines.xy_rows(parsed_lines(spark, data_dir, "polynomial")).select(*G, F.lit(3).alias("degree"), "x", "y")
+    points = lines.unionByName(cubics).where(is_finite(F.col("x")) & is_finite(F.col("y"))).checkpoint()
+    moments = regression.moment_table(points, [*G, "degree"], max(CURVES), raw=False)
+    models = write_table(regression.fit_each_group(moments, *G, CURVES), table_dir(spark, data_dir, "csv_upload_curves"))
+    prediction = regression.polynomial_prediction(*[F.col(c) for c in ("x", "coefficients", "x_mean", "x_std", "y_mean", "y_std")])
+    scored = points.join(small_table(models), [*G, "degree"]).withColumn("prediction", prediction)
+    return (metrics.regression_metrics(scored, [*G, "degree"], "prediction", "y", "degree")
+            .select(*G, "degree", "n", "mse", "r2", "adjusted_r2"))
