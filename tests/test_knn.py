@@ -140,3 +140,24 @@ def test_sweep_matches_brute_force_sql(spark, name, sql):
     expected = duck(data_dir("sf0.01")).execute(sql).fetchdf()
     got = getattr(neighbors, name)(spark, data_dir("sf0.01"))
     assert_matches(got, expected, ["config_id", "dataset"], rtol=1e-12, atol=1e-12)
+
+
+@pytest.mark.parametrize("metric,p", [("euclidean", 2), ("cosine", 2), ("manhattan", 1), ("minkowski", 3), ("minkowski", 1.5), ("minkowski", 0.5)])
+@pytest.mark.parametrize("tied", [False, True])
+def test_few_pairs_are_measured_exactly(monkeypatch, metric, p, tied):
+    rng = np.random.default_rng(8)
+    t, q = (rng.integers(-9, 10, (n, 4)).astype(float) if tied else rng.normal(3, 1, (n, 4)) for n in (9000, 150))
+    measured, exact = [], knn.pair_distances
+    monkeypatch.setattr(knn, "pair_distances", lambda a, b, *rest: measured.append(len(a)) or exact(a, b, *rest))
+    i, j, d = knn.nearest_pairs(q, t, 6, metric, p)
+    every = knn.distances(q, t, metric, p)
+    order = np.argsort(every.round(12), axis=1, kind="stable")[:, :6]
+    at = np.lexsort((j, d.round(12), i))
+    assert (i[at].reshape(-1, 6) == np.arange(150)[:, None]).all()
+    assert np.allclose(d[at].reshape(-1, 6), np.take_along_axis(every, order, 1), rtol=1e-12, atol=1e-14)
+    assert metric == "cosine" or (j[at].reshape(-1, 6) == order).all()
+    assert sum(measured) < every.size / 20
+    # rows beyond a known distance are left out, those exactly at it stay
+    radius = np.sort(every, axis=1)[:, 2]
+    i, _, d = knn.nearest_pairs(q, t, 6, metric, p, radius + 1e-12)
+    assert (d <= radius[i] + 1e-12).all() and (np.bincount(i, minlength=150) >= 3).all()
