@@ -140,7 +140,8 @@ def pack(pieces: DataFrame, capacity: int = 1024, step: int = LENGTH_STEP) -> Da
     The pieces of a sequence lie end to end from offset 0 and never exceed the
     capacity.  Repeated rows are packed as separate pieces; an empty table gives
     an empty table.  The rows are written once to the shared folder, so that
-    all steps see the same ones.
+    all steps see the same ones.  Places are found from lengths alone, so that
+    the other columns, token ids above all, are shuffled at most once.
     """
     spark = pieces.sparkSession
     shared_dir(spark)
@@ -148,6 +149,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, step: int = LENGTH_STEP) -> Da
     pieces = pieces.withColumns({
         "_class": F.ceil(F.col("length") / step).cast("int"),
         "_part": F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts)).cast("int"),
+        "_piece": F.monotonically_increasing_id(),
     }).checkpoint()
     cells = pieces.groupBy("_class", "_part").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("_class").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -178,10 +180,10 @@ def pack(pieces: DataFrame, capacity: int = 1024, step: int = LENGTH_STEP) -> Da
         return pd.DataFrame({"sequence_id": out[0], "slot": out[1]})
 
     within = F.row_number().over(Window.partitionBy("_class", "_part").orderBy("doc_id", "start"))
-    ranked = pieces.withColumn("_rank", within - 1).join(cells, ["_class", "_part"])
+    slim = pieces.select("_piece", "doc_id", "start", "length", "_class", "_part")
+    ranked = slim.withColumn("_rank", within - 1).join(cells, ["_class", "_part"])
     placed = ranked.withColumn("_at", place("_class", F.col("_rank") + F.col("_before")))
     order = Window.partitionBy("_at.sequence_id").orderBy("_at.slot").rowsBetween(Window.unboundedPreceding, 0)
-    return placed.withColumns({
-        "sequence_id": F.col("_at.sequence_id"),
-        "offset": F.sum("length").over(order) - F.col("length"),
-    }).drop("_class", "_part", "_rank", "_before", "_at")
+    places = placed.select("_piece", F.col("_at.sequence_id").alias("sequence_id"),
+                           (F.sum("length").over(order) - F.col("length")).alias("offset"))
+    return pieces.join(places, "_piece").drop("_class", "_part", "_piece")

@@ -80,6 +80,14 @@ def test_packing_keeps_every_token_once(docs):
     assert packing.pack(packing.token_pieces(_empty(docs), TOKENIZER)).count() == 0
 
 
+def test_packing_shuffles_token_ids_at_most_once(spark, capsys):
+    pieces = packing.token_pieces(spark.createDataFrame([(i, f"text {i}") for i in range(50)], "doc_id long, text string"), TOKENIZER)
+    packing.pack(pieces).explain("formatted")
+    plan = capsys.readouterr().out
+    exchanges = [part for part in plan.split("\n\n") if "Exchange" in part.split("\n")[0] and "Input" in part]
+    assert exchanges and sum("tokens#" in part for part in exchanges) <= 1
+
+
 @pytest.mark.parametrize("n", [0, 1, 50, 2_000])
 def test_patterns_cover_the_demand(n):
     demand = np.bincount(np.random.default_rng(n).integers(1, 65, n), minlength=65)[1:]
