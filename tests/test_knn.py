@@ -1,11 +1,15 @@
 """Exact nearest neighbours against brute force, block-size independence and tie rules."""
 
+import glob
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sparkfit.operators import cells, knn
 from sparkfit.plans import neighbors, neighbors_sql, preparation_sql
+from sparkfit.session import written
 
 from .compare import assert_matches, data_dir, duck
 
@@ -62,6 +66,37 @@ def test_blocked_plan_equals_single_block_and_brute_force(spark, metric):
         assert got["neighbor_id"].tolist() == ids[order].tolist()
 
 
+@pytest.mark.parametrize("metric", ["euclidean", "cosine"])
+def test_lots_find_the_same_neighbours(spark, metric):
+    rng = np.random.default_rng(3)
+    rows = spark.createDataFrame([("ab"[i % 2], i, rng.normal(size=4).tolist()) for i in range(300)], "dataset string, train_id long, features array<double>")
+    index = knn.build_index(rows, ["dataset"], metric, cell_rows=20)
+    found = [index.search(rows.withColumnRenamed("train_id", "query_id"), 4, query_block_rows=40, lot_rows=n).orderBy("query_id", "rank").collect()
+             for n in (10**6, 500)]
+    assert len(found[0]) == 1200 and found[0] == found[1]
+
+
+def test_lots_hold_every_query_once_and_no_more_copies_than_allowed():
+    sizes = [(0, 1000, 1000, 16), (1, 10, 500, 4), (2, 10, 500, 4)]
+    lots = knn._lots(sizes, query_block_rows=100, lot_rows=3000)
+    slices = sorted(s for lot in lots for s in lot)
+    assert slices == [(0, i, 9) for i in range(9)] + [(1, 0, 1), (2, 0, 1)]
+    copies = {g: (asked * cells + rows * -(-asked // 100)) for g, asked, rows, cells in sizes}
+    assert all(sum(copies[g] / n for g, _, n in lot) <= 3000 for lot in lots)
+
+
+def test_written_rows_leave_no_shuffle_files(spark):
+    folders = list(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+    files = lambda: {f for folder in folders for f in glob.glob(f"{folder}/*/shuffle_*.data")}
+    before = files()
+    rows = written(spark.range(1000).repartition(5, "id"))
+    until = time.time() + 20  # Spark deletes them in the background
+    while files() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not files() - before
+    assert rows.count() == 1000
+
+
 def test_many_equal_rows_are_searched_in_blocks(spark):
     train = spark.createDataFrame([("g", i, [1.0, 1.0], 0) for i in range(200)] + [("g", 500 + i, [float(i), 0.0], 1) for i in range(5)],
                                   "dataset string, train_id long, features array<double>, label int")
