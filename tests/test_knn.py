@@ -196,3 +196,10 @@ def test_few_pairs_are_measured_exactly(monkeypatch, metric, p, tied):
     radius = np.sort(every, axis=1)[:, 2]
     i, _, d = knn.nearest_pairs(q, t, 6, metric, p, radius + 1e-12)
     assert (d <= radius[i] + 1e-12).all() and (np.bincount(i, minlength=150) >= 3).all()
+
+
+def test_searches_are_spread_over_many_tasks(spark):
+    side = lambda name: spark.range(400).selectExpr("int(id % 40) _g", "0 _cell", f"id {name}", "array(double(id)) features")
+    found = knn._search_cells(side("query_id"), side("train_id"), [], 2, "euclidean", 2.0, 100, 100)
+    assert found.count() == 800
+    assert found.select(F.spark_partition_id().alias("part")).distinct().count() > 16
