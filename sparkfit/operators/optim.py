@@ -178,19 +178,19 @@ def sigmoid(s: np.ndarray) -> np.ndarray:
     return np.where(s > 500, 1.0, np.where(s < -500, 0.0, p))
 
 
-def logistic_sums(theta: np.ndarray, z: np.ndarray, y: np.ndarray) -> np.ndarray:
+def logistic_sums(theta: np.ndarray, z: np.ndarray, y: np.ndarray, weight: np.ndarray | float = 1.0) -> np.ndarray:
     """Per problem: [sum (p-y) z, sum (p-y), sum log-loss, count, count right] over rows.
 
     ``theta`` is (P, 2) as [bias, weight] and ``z`` is (P, n) (each problem may
-    see its own feature scaling); ``y`` is (n,).
+    see its own feature scaling); ``y`` is (n,), and so is ``weight`` where rows stand for several.
     """
     s = theta[:, 1:2] * z + theta[:, 0:1]
     p = sigmoid(s)
-    r = p - y
+    r = (p - y) * weight
     with np.errstate(divide="ignore"):
         ll = np.where(y == 1, -np.log(p + 1e-8), -np.log(1 - p + 1e-8))
-    right = ((p >= 0.5) == (y == 1)).sum(1)
-    return np.stack([(r * z).sum(1), r.sum(1), ll.sum(1), np.full(len(theta), float(len(y))), right], 1)
+    right = (((p >= 0.5) == (y == 1)) * weight).sum(1)
+    return np.stack([(r * z).sum(1), r.sum(1), (ll * weight).sum(1), np.full(len(theta), np.broadcast_to(weight, y.shape).sum()), right], 1)
 
 
 def fit_logistic(run: Run, sums) -> Run:

@@ -7,12 +7,15 @@ only ``mean(z^k)`` for k <= 2d.  One grouped aggregate therefore serves any
 number of epochs, optimizers and penalties; the epochs then run on
 parameter-sized arrays.
 
-Logistic regression has no such statistics, so every epoch is a pass over
-the rows.  A data set whose training rows stay under ``LOCAL_ROW_LIMIT`` is
+Logistic regression has no such statistics for all rows together, but it has
+them for narrow bins of x: there its loss and gradient are polynomials of x up
+to rounding.  A data set whose training rows stay under ``LOCAL_ROW_LIMIT`` is
 fitted inside one task (``applyInPandas`` on that data set), which runs all
-epochs with NumPy; larger data sets take one distributed pass per epoch
-(``mapInPandas`` partial sums, reduced per data set).  Both paths compute the
-same sums.
+epochs with NumPy.  Larger data sets are first reduced to moments per bin and
+label, whose number hardly grows with the rows, and are then fitted the same
+way.  Fits whose weight becomes too steep for the finest bins take one
+distributed pass per epoch (``mapInPandas`` partial sums, reduced per data set).
+All paths compute the same sums.
 """
 
 from __future__ import annotations
@@ -24,15 +27,20 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from ..session import ship_package, written
 from . import optim
 from .features import fit_scalar_scaler
 from .sizing import collect_small
 
 # Training rows of one data set that a single task may hold for a local fit, and the
 # largest rows x configurations matrix it may build (8 bytes each).
-LOCAL_ROW_LIMIT = 2_000_000
-LOCAL_CELL_LIMIT = 40_000_000
+LOCAL_ROW_LIMIT = 250_000
+LOCAL_CELL_LIMIT = 4_000_000
+# Bins per standard deviation of x, tried in this order, and the moments kept of each.  With weights up to
+# STEEPEST_PER_BIN times the bins per deviation, sums over bins differ from sums over rows only by rounding.
+BINS_PER_DEVIATION = (128, 2048)
+BIN_MOMENTS = 8
+STEEPEST_PER_BIN = 0.25
 # Groups that one task fits together; each keeps the history of its epochs until they end.
 GROUPS_AT_ONCE = 500
 
@@ -193,17 +201,72 @@ def fit_errors(points: DataFrame, key: str, fits: list[dict]) -> dict[int, float
 # ------------------------------------------------------------------ logistic
 
 def _run_logistic_local(configs: list[optim.Config], scaled: np.ndarray, z: np.ndarray, x: np.ndarray,
-                        y: np.ndarray):
+                        y: np.ndarray, weight: np.ndarray | float = 1.0):
+    """The finished run, the share classified right, and the parameters after each update of every problem."""
     feats = np.where(scaled[:, None], z[None, :], x[None, :])
     run = optim.Run(configs, 2)
+    path: list[list] = [[] for _ in configs]
 
     def sums(t, idx, theta):
-        return optim.logistic_sums(theta, feats[idx], y)
+        for i, parameters in zip(idx, theta):
+            path[i].append(parameters)
+        return optim.logistic_sums(theta, feats[idx], y, weight)
 
     optim.fit_logistic(run, sums)
     p = optim.sigmoid(run.theta[:, 1:2] * feats + run.theta[:, 0:1])
     acc = ((p >= 0.5).astype(float) == y).mean(1) if len(y) else np.full(len(configs), np.nan)
-    return run, acc
+    return run, acc, [np.array([*own[1:], last]) for own, last in zip(path, run.theta)]
+
+
+def _bin_moments(rows: DataFrame, group: list[str], per_deviation: int) -> DataFrame:
+    """Per group, bin of z and label: sums of the powers of the place in the bin, which goes from -1 to 1."""
+    place = 2 * (F.col("z") * per_deviation - F.col("bin")) - 1
+    return (rows.withColumn("bin", F.floor(F.col("z") * per_deviation)).withColumn("_u", place)
+            .groupBy(*group, "bin", "y", "x_mean", "x_std")
+            .agg(F.array(*[F.sum(F.pow("_u", F.lit(float(j)))) for j in range(BIN_MOMENTS)]).alias("moments")))
+
+
+def _bin_points(bins: pd.DataFrame, per_deviation: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weighted points with the moments of the ``bins``: their z, label and weight."""
+    at = np.cos(np.pi * (np.arange(BIN_MOMENTS) + 0.5) / BIN_MOMENTS)
+    weight = np.linalg.solve(np.vander(at, increasing=True).T, np.vstack(bins["moments"]).T).T
+    z = (bins["bin"].to_numpy(float)[:, None] + (at + 1) / 2) / per_deviation
+    return z.ravel(), np.repeat(bins["y"].to_numpy(float), BIN_MOMENTS), weight.ravel()
+
+
+def _shares_right(rows: DataFrame, group: list[str], lines: dict[tuple, np.ndarray]) -> dict[tuple, np.ndarray]:
+    """Per key the share of rows that each of its ``lines`` (bias, weight on z) classifies right, in one pass."""
+    cuts = {}
+    for key, line in lines.items():
+        bias, weight = line.T
+        with np.errstate(all="ignore"):
+            cut = np.where(weight == 0, np.where(bias >= 0, -np.inf, np.inf), -bias / weight)
+        # A row at the cut counts as 1.
+        cuts[key] = np.where(weight > 0, np.nextafter(cut, -np.inf), cut)
+    ordered = {key: np.unique(cut) for key, cut in cuts.items()}
+    number = {key: i for i, key in enumerate(ordered)}
+
+    def count(frames):
+        for pdf in frames:
+            for key, own in pdf.groupby(group, sort=False):
+                place = np.searchsorted(ordered[key], own["z"].to_numpy(float))
+                found, n = np.unique(place * 2 + (own["y"].to_numpy(float) == 1), return_counts=True)
+                yield pd.DataFrame({"key": number[key], "place": found // 2, "y": found % 2, "n": n})
+
+    counts = (rows.where(_key_filter(group, list(lines))).select(*group, "z", "y").mapInPandas(count, "key int, place long, y int, n long")
+              .groupBy("key", "place", "y").agg(F.sum("n").alias("n")).collect())  # at most two rows per line
+    tables = {key: np.zeros((len(cut) + 1, 2)) for key, cut in ordered.items()}
+    keys = list(ordered)
+    for r in counts:
+        tables[keys[r["key"]]][r["place"], r["y"]] = r["n"]
+    out = {}
+    for key, table in tables.items():
+        below = table.cumsum(0)[np.searchsorted(ordered[key], cuts[key])]
+        above, (bias, weight) = table.sum(0) - below, lines[key].T
+        rising = below[:, 0] + above[:, 1]
+        right = np.where((weight > 0) | (weight == 0), rising, below[:, 1] + above[:, 0])
+        out[key] = right / max(1.0, table.sum())
+    return out
 
 
 def fit_logistic(points: DataFrame, group: list[str], problems: list[tuple[optim.Config, bool]],
@@ -215,6 +278,7 @@ def fit_logistic(points: DataFrame, group: list[str], problems: list[tuple[optim
     scaler, epochs, final loss and training accuracy after the last update.
     """
     ship_package(points.sparkSession)
+    points = written(points.select(*group, "x", "label"))  # read by several steps
     scaler = fit_scalar_scaler(points, group, ["x"])
     rows = (points.join(scaler, group)
             .select(*group, F.col("x").cast("double").alias("x"),
@@ -231,46 +295,102 @@ def fit_logistic(points: DataFrame, group: list[str], problems: list[tuple[optim
     if small_keys:
         out += _logistic_local(rows, group, small_keys, configs, scaled, keep_history)
     if large_keys:
-        out += _logistic_distributed(rows, group, large_keys, configs, scaled, keep_history)
+        out += _logistic_binned(rows, group, large_keys, configs, scaled, keep_history)
     return out
 
 
+def _logistic_binned(rows, group, keys, configs, scaled, keep_history):
+    """Fits from moments per bin; those too steep for all bins from one pass over the rows per epoch."""
+    done: dict[tuple, dict] = {}
+    left = {(key, i) for key in keys for i in range(len(configs))}
+    key_of = lambda f: tuple(f[g] for g in group)
+    for per_deviation in (*BINS_PER_DEVIATION, None):
+        if not left:
+            break
+        own_keys, own = [k for k in keys if any(k == key for key, _ in left)], sorted({i for _, i in left})
+        chosen = [configs[i] for i in own], scaled[own]
+        if per_deviation is None:
+            fits = _logistic_distributed(rows, group, own_keys, *chosen, keep_history)
+        else:
+            fits = _logistic_local(rows, group, own_keys, *chosen, keep_history, per_deviation)
+        for f in fits:
+            at = key_of(f), own[f["problem"]]
+            if at in left and f.pop("steepest", 0.0) <= STEEPEST_PER_BIN * (per_deviation or np.inf):
+                left.remove(at)
+                done[at] = f | {"problem": at[1]}
+    lines: dict[tuple, list] = {}
+    binned = [f for f in done.values() if "path" in f]
+    for f in binned:
+        lines.setdefault(key_of(f), []).append(np.array(f["path"]).reshape(-1, 2))
+    if lines:
+        shares = {key: iter(s) for key, s in _shares_right(rows, group, {key: np.vstack(own) for key, own in lines.items()}).items()}
+        for f in binned:
+            right = [float(next(shares[key_of(f)])) for _ in range(len(f.pop("path")) // 2)]
+            f.update(accuracy=right[-1], hist_accuracy=right if keep_history else [])
+    return [done[at] for at in sorted(done, key=lambda at: (keys.index(at[0]), at[1]))]
+
+
 def _key_filter(group: list[str], keys: list[tuple]) -> Column:
     if len(group) == 1:
         return F.col(group[0]).isin([k[0] for k in keys])
     return F.struct(*group).isin([F.struct(*[F.lit(v) for v in k]) for k in keys])
 
 
-def _logistic_local(rows, group, keys, configs, scaled, keep_history):
+def _logistic_local(rows, group, keys, configs, scaled, keep_history, per_deviation=None):
+    """Fits inside one task per key, from its rows or, with ``per_deviation``, from the moments of bins.
+
+    The latter come with the ``steepest`` weight on z of each fit and, instead of shares classified right, the ``path``
+    of its lines: bias and weight on z after the last update or, with ``keep_history``, after each.
+    """
     schema = ", ".join(f"{g} string" if rows.schema[g].dataType.simpleString() == "string"
                        else f"{g} {rows.schema[g].dataType.simpleString()}" for g in group)
     schema += (", problem int, bias double, weight double, x_mean double, x_std double, epochs int,"
                " loss double, accuracy double, n bigint, hist_loss array<double>, hist_lr array<double>,"
                " hist_accuracy array<double>")
+    if per_deviation:
+        schema += ", steepest double, path array<double>"
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        run, acc = _run_logistic_local(configs, scaled, pdf["z"].to_numpy(float),
-                                       pdf["x"].to_numpy(float), pdf["y"].to_numpy(float))
+        first, n = pdf.iloc[0], len(pdf)
+        if per_deviation:
+            n = round(sum(m[0] for m in pdf["moments"]))
+            z, y, weight = _bin_points(pdf, per_deviation)
+            x = z * first["x_std"] + first["x_mean"]
+        else:
+            z, x, y, weight = *(pdf[c].to_numpy(float) for c in ("z", "x", "y")), 1.0
+        step = max(1, LOCAL_CELL_LIMIT // len(z))
+        return pd.concat([fit_some(first, n, lo, configs[lo:lo + step], scaled[lo:lo + step], z, x, y, weight)
+                          for lo in range(0, len(configs), step)])
+
+    def fit_some(first, n, lo, configs, scaled, z, x, y, weight) -> pd.DataFrame:
+        run, acc, path = _run_logistic_local(configs, scaled, z, x, y, weight)
         hist = {i: ([], []) for i in range(len(configs))}
         if keep_history:
             for i, _, loss, lr in run.history:
                 hist[i][0].append(loss)
                 hist[i][1].append(lr)
-        first = pdf.iloc[0]
         res = {g: [first[g]] * len(configs) for g in group}
-        res.update(problem=list(range(len(configs))), bias=run.theta[:, 0], weight=run.theta[:, 1],
+        res.update(problem=list(range(lo, lo + len(configs))), bias=run.theta[:, 0], weight=run.theta[:, 1],
                    x_mean=[float(first["x_mean"])] * len(configs),
                    x_std=[float(first["x_std"])] * len(configs), epochs=run.epochs, loss=run.loss,
-                   accuracy=acc, n=[len(pdf)] * len(configs),
+                   accuracy=acc, n=[n] * len(configs),
                    hist_loss=[hist[i][0] for i in range(len(configs))],
                    hist_lr=[hist[i][1] for i in range(len(configs))],
                    hist_accuracy=[run.accuracies(i, acc[i]) if keep_history else [] for i in range(len(configs))])
         for i, (cfg, s) in enumerate(zip(configs, scaled)):
             if not s:
                 res["x_mean"][i], res["x_std"][i] = 0.0, 1.0
+        if per_deviation:
+            for own, s in zip(path, scaled):
+                if not s:
+                    own[:] = np.stack([own[:, 0] + own[:, 1] * first["x_mean"], own[:, 1] * first["x_std"]], axis=1)
+            # A weight that is no number ends a fit on rows as well; only passes over the rows tell how.
+            res.update(steepest=[float(np.nan_to_num(np.abs(own[:, 1]), nan=np.inf).max()) for own in path],
+                       path=[(own if keep_history else own[-1:]).ravel() for own in path])
         return pd.DataFrame(res)
 
-    fitted = rows.where(_key_filter(group, keys)).groupBy(*group).applyInPandas(fit_group, schema)
+    chosen = rows.where(_key_filter(group, keys))
+    fitted = (_bin_moments(chosen, group, per_deviation) if per_deviation else chosen).groupBy(*group).applyInPandas(fit_group, schema)
     return [r.asDict() for r in fitted.collect()]
 
 

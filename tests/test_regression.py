@@ -195,3 +195,24 @@ def test_sweep_errors_match_rowwise_fits(spark):
                 assert r.test_mse == pytest.approx(want, rel=1e-3, abs=1e-6 * max(test.y.var(), 1e-6))
                 seen += 1
     assert seen > 10
+
+
+def test_many_rows_are_fitted_from_few_bins_without_a_pass_per_epoch(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    x = rng.normal(30, 17, 4000)  # made up for the test
+    rows = [("d", float(v), int(v + e > 30)) for v, e in zip(x, rng.normal(0, 3, 4000))]
+    df = spark.createDataFrame(rows, "dataset string, x double, label int")
+    # The last fit is too steep for the coarse bins.
+    problems = [(optim.Config(epochs=30), True), (optim.Config(optimizer="sgd", epochs=30), False), (optim.Config(optimizer="sgd", learning_rate=1.0, epochs=10), False)]
+    one = regression.fit_logistic(df, ["dataset"], problems, keep_history=True)
+    monkeypatch.setattr(regression, "_logistic_distributed", None)
+    binned = regression.fit_logistic(df, ["dataset"], problems, local_row_limit=0, keep_history=True)
+    assert max(abs(f["weight"]) * x.std() for f in one) > 32
+    for a, b in zip(one, binned):
+        assert (a["epochs"], a["n"], a["problem"]) == (b["epochs"], b["n"], b["problem"])
+        for f in ("weight", "bias", "hist_loss", "hist_accuracy"):
+            assert b[f] == pytest.approx(a[f], rel=1e-8, abs=1e-10)
+    scaled = df.selectExpr("dataset", "(x - 30) / 17 z", "double(label) y", "30D x_mean", "17D x_std")
+    more = scaled.withColumn("z", F.explode(F.array([F.col("z") + i / 50_000 for i in range(10)])))
+    few, many = (regression._bin_moments(d, ["dataset"], 128).count() for d in (scaled, more))
+    assert many < 1.3 * few
