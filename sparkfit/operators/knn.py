@@ -210,10 +210,14 @@ def nearest_pairs(qf: np.ndarray, tf: np.ndarray, k: int, metric: str, p: float
             if not len(own):
                 continue
             cols = slice(starts[tile], ends[tile])
-            limits = near.limits(rows[own], cols, bound[own])
+            limits, rough = near.limits(rows[own], cols, bound[own]), near.rough(rows[own], cols)
+            # Most queries find nothing in most tiles, which their smallest number tells at less cost than all of them.
             # Written so that a pair without a rough distance stays in.
-            i, j = np.divmod(np.flatnonzero(~(near.rough(rows[own], cols) > limits[:, None])), cols.stop - cols.start)
-            i, j = own[i], cols.start + j
+            some = np.flatnonzero(~(rough.min(1) > limits))
+            if not len(some):
+                continue
+            i, j = np.divmod(np.flatnonzero(~(rough[some] > limits[some, None])), cols.stop - cols.start)
+            i, j = own[some[i]], cols.start + j
             d = pair_distances(qf[rows[i]], tf[j], metric, p)
             keep = ~(d > bound[i])
             best.append((i[keep], order[j[keep]], d[keep]))
@@ -428,11 +432,13 @@ def _part() -> Column:
 
 
 def build_index(train: DataFrame, keys: list[str], metric: str = "euclidean", carry: list[str] | None = None,
-                cell_rows: int = CELL_ROWS, materialize: bool = True) -> Index:
+                cell_rows: int = CELL_ROWS, materialize: bool = True, keep_cells: bool = True) -> Index:
     """Put the rows of ``train`` (keys, ``train_id``, ``features``, ``carry``) into cells of about ``cell_rows`` rows.
 
     With ``materialize`` the rows are written first, since several steps read them; pass
-    False when they follow from stored rows by a projection.
+    False when they follow from stored rows by a projection.  With ``keep_cells`` rows of
+    several cells are written again with their cells, since a search reads them up to four times; pass
+    False when they are stored next, or when ``train`` repeats each row so often that a copy takes too much disk.
     """
     if metric not in METRICS:
         raise ValueError(f"unknown distance {metric!r}")
@@ -451,6 +457,8 @@ def build_index(train: DataFrame, keys: list[str], metric: str = "euclidean", ca
     t = train.join(numbers, keys).select("_g", "train_id", "features", *carry)
     cells = _fitted_cells(t, depths, rows, metric) if any(depths.values()) else {}
     t = _with_cell(t, cells, metric)
+    if cells and keep_cells:
+        t = written(t)
     cuts = lambda g: (cells[g].dims.tolist(), cells[g].cuts.tolist()) if g in cells else (None, None)
     groups = spark.createDataFrame([(*(r[c] for c in keys), g, r["n"], *cuts(g)) for g, r in enumerate(counts)],
                                    f"{key_types}, _g int, n bigint, dims array<bigint>, cuts array<double>")
@@ -459,7 +467,8 @@ def build_index(train: DataFrame, keys: list[str], metric: str = "euclidean", ca
 
 def knn_join(queries: DataFrame, train: DataFrame, keys: list[str], k: int = 5, metric: str = "euclidean",
              p: float = 2.0, carry: list[str] | None = None, query_block_rows: int = QUERY_BLOCK_ROWS,
-             train_block_rows: int = TRAIN_BLOCK_ROWS, cell_rows: int = CELL_ROWS, materialize: bool = True) -> DataFrame:
+             train_block_rows: int = TRAIN_BLOCK_ROWS, cell_rows: int = CELL_ROWS, materialize: bool = True,
+             keep_cells: bool = True) -> DataFrame:
     """The k nearest training rows of every query row with the same ``keys``.
 
     ``queries``: keys, ``query_id``, ``features``.  ``train``: keys,
@@ -467,9 +476,9 @@ def knn_join(queries: DataFrame, train: DataFrame, keys: list[str], k: int = 5,
     onto each neighbour row.  Returns keys, ``query_id``, ``rank`` (from 1),
     ``neighbor_id``, ``distance`` and the carried columns; a query gets
     ``min(k, n)`` neighbours.  Both sides are written once to the shared folder,
-    since several steps read them; for ``train``, see ``materialize`` of ``build_index``.
+    since several steps read them; for ``train``, see ``materialize`` and ``keep_cells`` of ``build_index``.
     """
-    index = build_index(train, keys, metric, carry, cell_rows, materialize)
+    index = build_index(train, keys, metric, carry, cell_rows, materialize, keep_cells)
     return index.search(queries, k, p, query_block_rows, train_block_rows)
 
 

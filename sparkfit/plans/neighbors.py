@@ -124,7 +124,7 @@ class KnnModel:
     @staticmethod
     def save(train: DataFrame, scaler: DataFrame, path: str) -> None:
         """Store scaled rows (``train_id``, dataset, features, label) and their ``scaler``."""
-        knn.build_index(train, G, carry=["label"]).save(path, scaler)
+        knn.build_index(train, G, carry=["label"], keep_cells=False).save(path, scaler)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KnnModel":
@@ -171,7 +171,7 @@ def _cv_sides(rows: DataFrame, target: str, k: int):
 def knn_cv_classification(spark: SparkSession, data_dir: str, k: int = 5, folds: int = 5) -> DataFrame:
     """Mean accuracy over contiguous folds of a uniform k-NN vote among the other rows."""
     q, t = _cv_sides(inputs.clean_labelled(spark, data_dir), "label", folds)
-    nb = knn.knn_join(q.drop("label"), t, ["dataset", "cv_fold"], k=k, carry=["label"], materialize=False)
+    nb = knn.knn_join(q.drop("label"), t, ["dataset", "cv_fold"], k=k, carry=["label"], materialize=False, keep_cells=False)
     pred = knn.vote(nb.withColumn("w", F.lit(1.0)), ["dataset", "cv_fold", "query_id"])
     per_fold = (q.join(pred, ["dataset", "cv_fold", "query_id"])
                 .groupBy("dataset", "cv_fold")
@@ -186,7 +186,7 @@ def knn_cv_regression(spark: SparkSession, data_dir: str, k: int = 5, folds: int
     Folds with a constant target have no R squared; a data set of only such folds gets 0 folds and a null mean.
     """
     q, t = _cv_sides(inputs.clean_targets(spark, data_dir), "target", folds)
-    nb = knn.knn_join(q.drop("target"), t, ["dataset", "cv_fold"], k=k, carry=["target"], materialize=False)
+    nb = knn.knn_join(q.drop("target"), t, ["dataset", "cv_fold"], k=k, carry=["target"], materialize=False, keep_cells=False)
     pred = knn.weighted_mean(nb.withColumn("w", F.lit(1.0)), ["dataset", "cv_fold", "query_id"])
     e = F.col("prediction") - F.col("target")
     per_fold = (q.join(pred, ["dataset", "cv_fold", "query_id"]).groupBy("dataset", "cv_fold")

@@ -76,6 +76,21 @@ def test_lots_find_the_same_neighbours(spark, metric):
     assert len(found[0]) == 1200 and found[0] == found[1]
 
 
+def test_a_search_derives_training_rows_once(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def features(i):
+        derived.add(1)
+        return [float(i % 17), float(i % 5)]
+
+    ids = spark.range(400).select(F.lit("g").alias("dataset"), F.col("id").alias("train_id"))
+    queries = ids.limit(50).select("dataset", F.col("train_id").alias("query_id"), F.array(F.lit(3.0), F.lit(1.0)).alias("features"))
+    found = knn.knn_join(queries, ids.withColumn("features", features("train_id")), ["dataset"], k=3, cell_rows=50, materialize=False)
+    assert found.count() == 150
+    assert derived.value <= 2 * 400  # once for the cuts of the cells, once for all searches
+
+
 def test_lots_hold_every_query_once_and_no_more_copies_than_allowed():
     sizes = [(0, 1000, 1000, 16), (1, 10, 500, 4), (2, 10, 500, 4)]
     lots = knn._lots(sizes, query_block_rows=100, lot_rows=3000)
